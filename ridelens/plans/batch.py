@@ -11,6 +11,7 @@ from ..schemas import ROUTE_KEYS
 from ..session import ensure_utc, new_run_dir
 from ..sinks.tables import overwrite_table, publish_keyed
 from ..sources.tables import read_trips, read_zones
+from .sql_common import ENRICHED_SQL, KEPT_SQL, ROUTE_VIEW_SQL
 
 DEFAULT_INCREMENT_CUT = "2022-07-01 00:00:00"
 
@@ -115,3 +116,57 @@ def incremental_view_update(spark: SparkSession, data_dir: str,
                     table, root, fmt="orc")
     new = trips.where(F.col("pickup_datetime") >= cut_ts)
     return fold_new_trips(spark, table, new, zones, root)
+
+
+# ---- reference SQL ---------------------------------------------------------
+
+
+_TRIP_COLS_SQL = ", ".join(
+    ["hvfhs_license_num", "dispatching_base_num", "originating_base_num", "request_datetime",
+     "on_scene_datetime", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid",
+     "trip_miles", "trip_time", "base_passenger_fare", "tolls", "bcf", "sales_tax",
+     "congestion_surcharge", "airport_fee", "tips", "driver_pay", "shared_request_flag",
+     "shared_match_flag", "access_a_ride_flag", "wav_request_flag", "wav_match_flag"])
+
+ENRICH_TRIPS_SQL = f"""
+SELECT {_TRIP_COLS_SQL}, pickup_borough, pickup_zone, pickup_service_zone,
+       dropoff_borough, dropoff_zone, dropoff_service_zone, hour_in_day,
+       CAST(revenue_dec AS DOUBLE) AS revenue, wait_time
+FROM ({ENRICHED_SQL}) e
+"""
+
+ROUTE_HOURLY_VIEW_SQL = ROUTE_VIEW_SQL
+
+ROUTE_HOURLY_COMPAT_SQL = f"""
+SELECT concat_ws('|', carrier, pickup_zone, dropoff_zone, CAST(hour_in_day AS VARCHAR)) AS hourly_route,
+       carrier, pickup_zone, dropoff_zone, hour_in_day,
+       COUNT(*) AS congestion_surcharge_count,
+       CAST(trunc(SUM(CAST(congestion_surcharge AS DECIMAL(18,2)))) AS BIGINT) AS total_congestion_surcharge,
+       COUNT(*) AS tolls_count,
+       CAST(trunc(SUM(CAST(tolls AS DECIMAL(18,2)))) AS BIGINT) AS total_tolls,
+       COUNT(*) AS revenue_count,
+       CAST(trunc(SUM(revenue_dec)) AS BIGINT) AS total_revenue,
+       COUNT(*) AS trip_time_count,
+       CAST(SUM(trip_time) AS BIGINT) AS total_trip_time,
+       COUNT(*) AS wait_time_count,
+       CAST(SUM(wait_time) AS BIGINT) AS total_wait_time
+FROM ({KEPT_SQL}) k
+GROUP BY carrier, pickup_zone, dropoff_zone, hour_in_day
+"""
+
+ROUTE_AVERAGES_SQL = f"""
+SELECT carrier, pickup_zone, dropoff_zone, hour_in_day,
+       CASE WHEN congestion_surcharge_count > 0 THEN total_congestion_surcharge / congestion_surcharge_count END AS avg_congestion_surcharge,
+       CASE WHEN tolls_count > 0 THEN total_tolls / tolls_count END AS avg_tolls,
+       CASE WHEN revenue_count > 0 THEN total_revenue / revenue_count END AS avg_price,
+       CASE WHEN trip_time_count > 0 THEN total_trip_time / trip_time_count / 60.0 END AS avg_trip_time_min,
+       CASE WHEN wait_time_count > 0 THEN total_wait_time / wait_time_count / 60.0 END AS avg_wait_time_min
+FROM ({ROUTE_VIEW_SQL}) v
+"""
+
+BATCH_LAYER_BUILD_SQL = f"""
+SELECT concat_ws('|', carrier, pickup_zone, dropoff_zone, CAST(hour_in_day AS VARCHAR)) AS hourly_route, *
+FROM ({ROUTE_VIEW_SQL}) v
+"""
+
+INCREMENTAL_VIEW_UPDATE_SQL = ROUTE_VIEW_SQL

@@ -1,0 +1,42 @@
+"""Each job against the reference SQL that states its result, on DuckDB.
+
+Both the regular tables and the small odd copy (nulls, repeated rows,
+repeated keys) are checked.
+"""
+
+import pytest
+
+from ridelens.plans import analytics, batch
+
+from .conftest import assert_same_rows, data_dir, duck_for
+
+CASES = [
+    (batch.route_hourly_view, batch.ROUTE_HOURLY_VIEW_SQL),
+    (batch.enrich_trips, batch.ENRICH_TRIPS_SQL),
+    (batch.route_hourly_compat, batch.ROUTE_HOURLY_COMPAT_SQL),
+    (batch.route_averages, batch.ROUTE_AVERAGES_SQL),
+    (batch.batch_layer_build, batch.BATCH_LAYER_BUILD_SQL),
+    (batch.incremental_view_update, batch.INCREMENTAL_VIEW_UPDATE_SQL),
+    (analytics.carrier_hourly_profile, analytics.CARRIER_HOURLY_PROFILE_SQL),
+    (analytics.daily_carrier_revenue, analytics.DAILY_CARRIER_REVENUE_SQL),
+    (analytics.monthly_carrier_trend, analytics.MONTHLY_CARRIER_TREND_SQL),
+    (analytics.fare_per_mile_by_hour, analytics.FARE_PER_MILE_BY_HOUR_SQL),
+    (analytics.shared_ride_match_rate, analytics.SHARED_RIDE_MATCH_RATE_SQL),
+    (analytics.wav_fulfilment, analytics.WAV_FULFILMENT_SQL),
+    (analytics.revenue_breakdown_by_carrier, analytics.REVENUE_BREAKDOWN_BY_CARRIER_SQL),
+    (analytics.on_scene_delay_stats, analytics.ON_SCENE_DELAY_STATS_SQL),
+    (analytics.base_activity, analytics.BASE_ACTIVITY_SQL),
+    (analytics.trip_time_consistency, analytics.TRIP_TIME_CONSISTENCY_SQL),
+    (analytics.top_routes_per_carrier, analytics.TOP_ROUTES_PER_CARRIER_SQL),
+    (analytics.busiest_pickup_zones_by_hour, analytics.BUSIEST_PICKUP_ZONES_BY_HOUR_SQL),
+    (analytics.carrier_share_by_pickup_zone, analytics.CARRIER_SHARE_BY_PICKUP_ZONE_SQL),
+    (analytics.airport_trip_summary, analytics.AIRPORT_TRIP_SUMMARY_SQL),
+    (analytics.borough_flow_matrix, analytics.BOROUGH_FLOW_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), duck_for(d), sql)
