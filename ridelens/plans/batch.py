@@ -8,7 +8,7 @@ from ..operators import aggregate as agg
 from ..operators.enrich import enrich, kept_trips
 from ..rules import COMPAT, UNIFIED
 from ..schemas import ROUTE_KEYS
-from ..session import ensure_utc, new_run_dir
+from ..session import ensure_utc, new_run_dir, unique_name
 from ..sinks.tables import overwrite_table, publish_keyed
 from ..sources.tables import read_trips, read_zones
 from .sql_common import ENRICHED_SQL, KEPT_SQL, ROUTE_VIEW_SQL
@@ -59,14 +59,14 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue and wait time; stored as a Parquet table replacing earlier runs."""
     ensure_utc(spark)
     e = enrich(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return overwrite_table(e, "enriched_trips", new_run_dir(spark, "enriched_trips"))
+    return overwrite_table(e, unique_name("enriched_trips"), new_run_dir(spark, "enriched_trips"))
 
 
 def route_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core batch view, stored as a columnar table replacing its contents."""
     ensure_utc(spark)
     view = route_hourly_of(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return overwrite_table(view, "route_hourly", new_run_dir(spark, "route_hourly"), fmt="orc")
+    return overwrite_table(view, unique_name("route_hourly"), new_run_dir(spark, "route_hourly"), fmt="orc")
 
 
 def route_hourly_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def batch_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich, aggregate and publish the batch summary from the data folder."""
     ensure_utc(spark)
     return build_batch_layer(spark, read_trips(spark, data_dir), read_zones(spark, data_dir),
-                             new_run_dir(spark, "batch_layer"))
+                             new_run_dir(spark, "batch_layer"), prefix=unique_name("batch"))
 
 
 def fold_new_trips(spark: SparkSession, view_table: str, new_trips: DataFrame,
@@ -111,7 +111,7 @@ def incremental_view_update(spark: SparkSession, data_dir: str,
     trips = read_trips(spark, data_dir)
     zones = read_zones(spark, data_dir)
     cut_ts = F.to_timestamp(F.lit(cut))
-    table = f"route_hourly_incremental"
+    table = unique_name("route_hourly_incremental")
     overwrite_table(route_hourly_of(trips.where(F.col("pickup_datetime") < cut_ts), zones),
                     table, root, fmt="orc")
     new = trips.where(F.col("pickup_datetime") >= cut_ts)

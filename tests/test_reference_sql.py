@@ -6,7 +6,7 @@ repeated keys) are checked.
 
 import pytest
 
-from ridelens.plans import analytics, batch
+from ridelens.plans import analytics, audits, batch
 
 from .conftest import assert_same_rows, data_dir, duck_for
 
@@ -40,3 +40,25 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+
+AUDIT_CASES = [
+    (audits.trip_quality_summary, audits.TRIP_QUALITY_SUMMARY_SQL),
+    (audits.unmatched_zone_ids, audits.UNMATCHED_ZONE_IDS_SQL),
+    (audits.zone_activity, audits.ZONE_ACTIVITY_SQL),
+    (audits.licence_code_audit, audits.LICENCE_CODE_AUDIT_SQL),
+    (audits.duplicate_trip_rows, audits.DUPLICATE_TRIP_ROWS_SQL),
+    (audits.zone_lookup_audit, audits.ZONE_LOOKUP_AUDIT_SQL),
+    (audits.store_cell_audit, audits.STORE_CELL_AUDIT_SQL),
+    (audits.cells_to_summary, audits.CELLS_TO_SUMMARY_SQL),
+    (audits.hot_route_requests, audits.HOT_ROUTE_REQUESTS_SQL),
+    (audits.publish_lookup_maps, audits.PUBLISH_LOOKUP_MAPS_SQL),
+    (audits.query_options, audits.QUERY_OPTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", AUDIT_CASES, ids=[c[0].__name__ for c in AUDIT_CASES])
+def test_audit_matches_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), duck_for(d), sql)
