@@ -25,26 +25,35 @@ REVENUE_DEC_SQL = """(CAST(base_passenger_fare AS DECIMAL(18,2)) + CAST(tolls AS
 WAIT_SECONDS_SQL = "((epoch_us(pickup_datetime) // 1000000) - (epoch_us(request_datetime) // 1000000))"
 PICKUP_HOUR_SQL = "CAST(hour(pickup_datetime AT TIME ZONE 'UTC') AS BIGINT)"
 
-# The enriched trips with the revenue kept as an exact decimal.
-ENRICHED_SQL = f"""
+
+
+def enriched_sql(trips: str = "trip_records") -> str:
+    """The enriched trips of a trip relation, revenue kept as an exact decimal."""
+    return f"""
 SELECT t.*,
        pz.borough AS pickup_borough, pz.zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
        dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone,
        {PICKUP_HOUR_SQL} AS hour_in_day,
        {REVENUE_DEC_SQL} AS revenue_dec,
        {WAIT_SECONDS_SQL} AS wait_time
-FROM trip_records t
+FROM {trips} t
 LEFT JOIN ({ZONES_MATCHABLE_SQL}) pz ON t.pulocationid = pz.location_num
 LEFT JOIN ({ZONES_MATCHABLE_SQL}) dz ON t.dolocationid = dz.location_num
 """
 
-# Enriched trips that can be filed under a route, with the carrier decoded.
-KEPT_SQL = f"""
-SELECT *, {CARRIER_SQL} AS carrier FROM ({ENRICHED_SQL}) e
+
+def kept_sql(trips: str = "trip_records") -> str:
+    """Enriched trips that can be filed under a route, with the carrier decoded."""
+    return f"""
+SELECT *, {CARRIER_SQL} AS carrier FROM ({enriched_sql(trips)}) e
 WHERE hvfhs_license_num IS NOT NULL AND pickup_zone IS NOT NULL
   AND dropoff_zone IS NOT NULL AND hour_in_day IS NOT NULL
 """
 
+
+ENRICHED_SQL = enriched_sql()
+KEPT_SQL = kept_sql()
+
 VIEW_MEASURES_SQL = """
        COUNT(congestion_surcharge) AS congestion_surcharge_count,
        CAST(SUM(CAST(congestion_surcharge AS DECIMAL(18,2))) AS DOUBLE) AS total_congestion_surcharge,
@@ -69,3 +78,18 @@ GROUP BY carrier, pickup_zone, dropoff_zone, hour_in_day
 
 
 ROUTE_VIEW_SQL = route_view_sql(KEPT_SQL)
+
+_TS_ISO_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
+
+
+def typed_field_sql(col: str, type_name: str) -> str:
+    """Strict typing of a text field, as the jobs do it."""
+    t = f"trim({col})"
+    if type_name == "timestamp":
+        return f"(CASE WHEN regexp_full_match({t}, '{_TS_ISO_RE}') THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%S.%g') END)"
+    if type_name == "bigint":
+        return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+    if type_name == "double":
+        return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({t} AS DOUBLE) END)")
+    return col

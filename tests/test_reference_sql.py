@@ -6,7 +6,7 @@ repeated keys) are checked.
 
 import pytest
 
-from ridelens.plans import analytics, audits, batch
+from ridelens.plans import analytics, audits, batch, speed
 
 from .conftest import assert_same_rows, data_dir, duck_for
 
@@ -62,3 +62,27 @@ AUDIT_CASES = [
 def test_audit_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+SPEED_CASES = [
+    (speed.decode_messages, speed.DECODE_MESSAGES_SQL),
+    (speed.admit_messages, speed.ADMIT_MESSAGES_SQL),
+    (speed.type_messages, speed.TYPE_MESSAGES_SQL),
+    (speed.archive_feed_trips, speed.ARCHIVE_FEED_TRIPS_SQL),
+    (speed.message_quarantine, speed.MESSAGE_QUARANTINE_SQL),
+    (speed.trip_increments, speed.TRIP_INCREMENTS_SQL),
+    (speed.speed_summary_compat, speed.SPEED_SUMMARY_COMPAT_SQL),
+    (speed.speed_layer_summary, speed.SPEED_LAYER_SUMMARY_SQL),
+    (speed.publish_speed_summary, speed.PUBLISH_SPEED_SUMMARY_SQL),
+    (speed.reset_speed_summary, speed.RESET_SPEED_SUMMARY_SQL),
+    (speed.layer_handover, speed.LAYER_HANDOVER_SQL),
+    (speed.late_messages, speed.LATE_MESSAGES_SQL),
+    (speed.resent_messages, speed.RESENT_MESSAGES_SQL),
+    (speed.feed_volume_by_hour, speed.FEED_VOLUME_BY_HOUR_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SPEED_CASES, ids=[c[0].__name__ for c in SPEED_CASES])
+def test_speed_job_matches_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), duck_for(d), sql)
