@@ -227,7 +227,8 @@ _DECODABLE_SQL = ("(value IS NOT NULL AND CASE WHEN json_valid(value) THEN json_
 
 DECODE_MESSAGES_SQL = (
     "SELECT msg_offset, broker_time, "
-    + ", ".join(f"json_extract_string(value, '$.{c}') AS {c}" for c in TRIP_COLUMNS)
+    + ", ".join(f"CASE WHEN json_valid(value) THEN json_extract_string(value, '$.{c}') END AS {c}"
+                for c in TRIP_COLUMNS)
     + f" FROM trip_messages WHERE {_DECODABLE_SQL}")
 
 ADMIT_MESSAGES_SQL = f"""

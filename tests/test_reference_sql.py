@@ -6,7 +6,7 @@ repeated keys) are checked.
 
 import pytest
 
-from ridelens.plans import analytics, audits, batch, speed
+from ridelens.plans import analytics, audits, batch, serving, speed
 
 from .conftest import assert_same_rows, data_dir, duck_for
 
@@ -86,3 +86,22 @@ SPEED_CASES = [
 def test_speed_job_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+SERVING_CASES = [
+    (serving.merge_layers, serving.MERGE_LAYERS_SQL),
+    (serving.route_report, serving.ROUTE_REPORT_SQL),
+    (serving.report_rows, serving.REPORT_ROWS_SQL),
+    (serving.all_routes_report, serving.ALL_ROUTES_REPORT_SQL),
+    (serving.lookup_routes, serving.LOOKUP_ROUTES_SQL),
+    (serving.layer_overlap, serving.LAYER_OVERLAP_SQL),
+    (serving.request_hit_rate, serving.REQUEST_HIT_RATE_SQL),
+    (serving.route_report_compat, serving.ROUTE_REPORT_COMPAT_SQL),
+    (serving.reconcile_store_with_feed, serving.RECONCILE_STORE_WITH_FEED_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SERVING_CASES, ids=[c[0].__name__ for c in SERVING_CASES])
+def test_serving_job_matches_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), duck_for(d), sql)
