@@ -117,16 +117,11 @@ def _purge_if_created(spark: SparkSession, location: str) -> None:
 
 
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
-    """The table's columns with 1-based position and Spark type name."""
-    from pyspark.sql import functions as F
-    d = spark.sql(f"DESCRIBE TABLE {name}")
-    d = d.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
-    # DESCRIBE yields one small local partition in column order.
-    return d.select(
-        (F.monotonically_increasing_id() + 1).cast("int").alias("position"),
-        F.col("col_name").alias("column_name"),
-        F.col("data_type"),
-    )
+    """The table's columns with 1-based position and Spark type name, read
+    from the catalog's schema of the table (metadata only, no scan)."""
+    fields = spark.table(name).schema.fields
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
