@@ -207,3 +207,29 @@ FROM (SELECT 'carrier' AS dimension, name AS value FROM (VALUES ('Juno'), ('Lyft
       UNION ALL SELECT DISTINCT 'zone', zone FROM zone_lookup WHERE zone IS NOT NULL
       UNION ALL SELECT 'hour', CAST(range AS VARCHAR) FROM range(24))
 """
+
+
+# ---- paging ---------------------------------------------------------------------
+
+PAGE_SIZE = 500_000
+
+
+def page_trips(spark: SparkSession, data_dir: str, page_number: int = 0,
+               page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of trips ordered by request time, as the paged endpoint
+    serves them; ties broken by the other columns in table order."""
+    from ..operators.paging import page
+    ensure_utc(spark)
+    trips = read_trips(spark, data_dir)
+    order = [F.asc_nulls_last("request_datetime")] + [
+        F.asc_nulls_last(c) for c in TRIP_COLUMNS if c != "request_datetime"]
+    return page(trips, order, page_size, page_number)
+
+
+PAGE_TRIPS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY request_datetime ASC NULLS LAST,
+         {", ".join(c + " ASC NULLS LAST" for c in TRIP_COLUMNS if c != "request_datetime")}) AS position, *
+  FROM trip_records)
+WHERE position BETWEEN 1 AND 500000
+"""
