@@ -25,7 +25,11 @@ def with_parsed(feed: DataFrame) -> DataFrame:
     """Add the parsed message ``_j`` and its ``decode_status``: 'ok',
     'null_value', 'malformed' (not JSON, cut off or empty) or 'not_object'."""
     j = F.from_json("value", _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    p = feed.withColumn("_j", j)
+    # Exploding a one-element array makes the parsed struct a generated
+    # column: filters on it stay above the parse instead of being pushed down
+    # with the parse inlined into each condition, so every message is parsed
+    # exactly once.
+    p = feed.select("*", F.explode(F.array(j)).alias("_j"))
     failed = F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()
     status = (F.when(F.col("value").isNull(), "null_value")
               .when(failed & F.try_parse_json("value").isNull(), "malformed")
