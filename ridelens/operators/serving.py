@@ -24,12 +24,26 @@ REPORT_MEASURES = [
 ]
 
 
+_DECIMAL_HOUR = r"\A(0|[1-9][0-9]{0,17})\z"
+
+
+def request_hour(hour) -> F.Column:
+    """The request's hour as bigint when it is written as an unpadded decimal
+    (so it equals a route hour's decimal text exactly), else NULL."""
+    h = F.col(hour) if isinstance(hour, str) else hour
+    return F.when(h.rlike(_DECIMAL_HOUR), h.try_cast("bigint"))
+
+
 def request_match(requests: DataFrame, routes: DataFrame):
-    """Join condition of requests against a table keyed by the route columns."""
+    """Join condition of requests against a table keyed by the route columns.
+
+    The hour is compared as bigint, so the summary side keeps the hash
+    partitioning of its aggregation and only the requests are shuffled.
+    """
     return ((requests["carrier"] == routes["carrier"])
             & (requests["pickup_location"] == routes["pickup_zone"])
             & (requests["dropoff_location"] == routes["dropoff_zone"])
-            & (requests["hour"] == routes["hour_in_day"].cast("string")))
+            & (request_hour(requests["hour"]) == routes["hour_in_day"]))
 
 
 def rounded_averages(merged: DataFrame) -> list:

@@ -71,11 +71,23 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+_SIZE_CHECKS: dict = {}
+SIZE_CHECK_SECONDS = 60.0
+
+
 def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.
 
     Counting a dimension is one cheap job; a dimension above the limit is
     returned unmarked and joins by shuffle (with AQE splitting skewed keys).
+    A job that joins the same dimension several times reuses a count taken
+    within the last minute.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= row_limit else df
+    import time
+    key = (id(df.sparkSession), df.semanticHash())
+    hit = _SIZE_CHECKS.get(key)
+    now = time.monotonic()
+    if hit is None or now - hit[1] > SIZE_CHECK_SECONDS:
+        hit = (df.count(), now)
+        _SIZE_CHECKS[key] = hit
+    return F.broadcast(df) if hit[0] <= row_limit else df
