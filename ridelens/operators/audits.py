@@ -4,7 +4,7 @@ Each audit is one scan with conditional counts, or a grouped aggregation;
 joins are only against the small, size-checked zone dimension.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import be_bytes_to_long, known_carrier
@@ -79,9 +79,9 @@ def zone_activity(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.struct(F.col("dolocationid").alias("zone_id"), F.lit(0).alias("pu"), F.lit(1).alias("do"))))
     g = (trips.select(roles.alias("r")).select("r.*").where(F.col("zone_id").isNotNull())
          .groupBy("zone_id").agg(F.sum("pu").alias("pickups"), F.sum("do").alias("dropoffs")))
-    # One row per distinct zone id: a dimension-sized result, so the total
-    # over it fits one task.
-    share = F.col("pickups") / F.sum("pickups").over(Window.partitionBy())
+    # The share's denominator is one number, computed by its own small job.
+    total = trips.where(F.col("pulocationid").isNotNull()).count()
+    share = F.col("pickups") / F.lit(total) if total else F.lit(None).cast("double")
     names = sized_broadcast(zone_map_by_number(zones))
     return (g.join(names, "zone_id", "left")
             .select("zone_id", "zone", "pickups", "dropoffs", share.alias("pickup_share")))

@@ -181,3 +181,14 @@ def feed_volume(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("decode_status") != "ok", 1)).alias("undecodable"),
         F.count(F.when(late, 1)).alias("late"))
+
+
+def publish_messages_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send messages (a ``value`` column) to a Kafka topic in one batch job."""
+    (messages.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def write_messages_text(messages: DataFrame, path: str) -> None:
+    """Write messages as text lines, one JSON object per line."""
+    messages.select("value").write.mode("errorifexists").text(path)

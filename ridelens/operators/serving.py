@@ -87,7 +87,9 @@ def report_rows(report: DataFrame) -> DataFrame:
 def lookup_routes(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """Summary rows that at least one request names, each once."""
     s = summary.alias("s")
-    r = requests.select("carrier", "pickup_location", "dropoff_location", "hour").alias("r")
+    # Distinct requested routes first: partial aggregation collapses popular
+    # routes map-side, so the semi-join sees each route once.
+    r = requests.select("carrier", "pickup_location", "dropoff_location", "hour").distinct().alias("r")
     return s.join(r, request_match(r, s), "left_semi")
 
 
