@@ -42,21 +42,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables, sinks and checkpoints under.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Only a local session
-    without one gets a fresh temporary folder; a cluster session must name a
-    shared folder, because executors on other machines cannot see a local one.
+    This is the cluster's ``spark.checkpoint.dir``, read from the session.
+    Only a local session without one gets a fresh temporary folder; a cluster
+    session must name a shared folder, because executors on other machines
+    cannot see a local one.
     """
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir:
+        return conf_dir.rstrip("/")
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="ridelens-"))
-        else:
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder for job outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ridelens-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
