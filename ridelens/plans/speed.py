@@ -36,9 +36,11 @@ def _await(run) -> None:
 
 
 def run_speed_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> KeyedSummaryTable:
-    """Run the speed layer over the whole feed into a fresh sink."""
+    """Run the speed layer over the whole feed into a fresh sink, with the
+    undecodable messages set aside by a second query on the same feed."""
     ensure_utc(spark)
     root = root or new_run_dir(spark, "speed_layer")
+    _archive_quarantine(spark, data_dir, root)
     run = sl.start_speed_layer(spark, feed_stream(spark, data_dir), read_zones(spark, data_dir),
                                f"{root}/summary", f"{root}/checkpoint", available_now=True)
     _await(run)
@@ -187,8 +189,17 @@ def reset_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     table = run_speed_layer(spark, data_dir, root=f"{root}/run1")
     from ..sinks.tables import overwrite_table
     overwrite_table(sl.with_route_key(table.compact(spark)), name, root)
+    empty, _next_run = reset_speed_layer(spark, name, root)
+    return empty
+
+
+def reset_speed_layer(spark: SparkSession, table: str, root: str):
+    """Drop and declare the published speed summary again, empty, and give
+    the next speed run fresh sink and checkpoint folders, so no offsets or
+    totals from before the reset are read again."""
     schema = struct_of([("hourly_route", "string")] + sl.VIEW_FIELDS)
-    return recreate_table(spark, name, schema, root, purge=True)
+    empty = recreate_table(spark, table, schema, root, purge=True)
+    return empty, sl.next_generation(root)
 
 
 def layer_handover(spark: SparkSession, data_dir: str, cut_offset: int | None = None) -> DataFrame:

@@ -35,10 +35,11 @@ def _list_numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
 class KeyedSummaryTable:
     """Latest row per key, maintained from update-mode micro-batches."""
 
-    def __init__(self, root: str, keys, schema: StructType):
+    def __init__(self, root: str, keys, schema: StructType, compact_every: int = 100):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     @property
     def updates_path(self) -> str:
@@ -49,9 +50,15 @@ class KeyedSummaryTable:
         return f"{self.root}/base"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's updated rows; idempotent per batch id."""
+        """Store one micro-batch's updated rows; idempotent per batch id.
+
+        Every ``compact_every`` batches the table is compacted, so readers
+        never scan more than that many micro-batch folders past the base.
+        """
         (batch.select(*self.schema.fieldNames())
          .write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def _latest_base(self, spark: SparkSession):
         done = _list_numbered(spark, self.base_path, "upto=")

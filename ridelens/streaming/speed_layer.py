@@ -70,6 +70,21 @@ def compat_speed_summary(feed: DataFrame, zones: DataFrame) -> DataFrame:
     return msg.compat_summary(msg.compat_increments(admitted, zones))
 
 
+@dataclass
+class SpeedLocations:
+    """Sink and checkpoint folders of one generation of the speed layer."""
+    sink: str
+    checkpoint: str
+
+
+def next_generation(root: str) -> SpeedLocations:
+    """Fresh sink and checkpoint folders for a speed layer started after a
+    batch rebuild: it counts only messages it reads from then on."""
+    import uuid
+    g = f"{root.rstrip('/')}/generation-{uuid.uuid4().hex[:12]}"
+    return SpeedLocations(f"{g}/summary", f"{g}/checkpoint")
+
+
 @dataclass
 class SpeedRun:
     """A started speed-layer query and the table it keeps."""
@@ -100,10 +115,10 @@ def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoin
 
 def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, sink_root: str,
                       checkpoint: str, available_now: bool = False,
-                      trigger_seconds: float = TRIGGER_SECONDS) -> SpeedRun:
+                      trigger_seconds: float = TRIGGER_SECONDS, compact_every: int = 100) -> SpeedRun:
     """Start (or resume from ``checkpoint``) the route-hour speed layer."""
     ensure_utc(spark)
-    table = KeyedSummaryTable(sink_root, ROUTE_KEYS, VIEW_SCHEMA)
+    table = KeyedSummaryTable(sink_root, ROUTE_KEYS, VIEW_SCHEMA, compact_every)
     return start_summary_stream(speed_summary(feed, zones), table, checkpoint,
                                 trigger_seconds, available_now)
 

@@ -53,7 +53,8 @@ def test_micro_batches_restart_and_replay(spark, landed):
 
     def run():
         stream = sl.read_feed_files(spark, inbox, "*.parquet", max_files_per_trigger=1)
-        r = sl.start_speed_layer(spark, stream, zones, os.path.join(out, "summary"), ckpt, available_now=True)
+        r = sl.start_speed_layer(spark, stream, zones, os.path.join(out, "summary"), ckpt, available_now=True,
+                                 compact_every=2)
         r.query.awaitTermination()
         assert r.query.exception() is None
         return r.table
@@ -67,6 +68,8 @@ def test_micro_batches_restart_and_replay(spark, landed):
     table = run()
     assert table.updates(spark).select("batch_id").distinct().count() == 3
     assert _rows(table.read(spark)) == expected(3)
+    # Batch 2 compacted batches 0 to 2 into one base version.
+    assert os.path.isdir(os.path.join(out, "summary", "base", "upto=2"))
 
     # Restart after more of the feed has landed: only the new file is read.
     _land(parts, inbox, 4)
