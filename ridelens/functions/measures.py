@@ -11,24 +11,31 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def carrier_sql(licence: str = "hvfhs_license_num") -> str:
+    """SQL decoding an exact licence code to its brand; other codes stay."""
+    whens = " ".join(f"WHEN {licence} = '{code}' THEN '{name}'" for code, name in LICENCE_CARRIERS)
+    return f"CASE {whens} ELSE {licence} END"
+
+
+def known_carrier_sql(licence: str = "hvfhs_license_num") -> str:
+    """SQL decoding an exact licence code to its brand; NULL for others."""
+    whens = " ".join(f"WHEN {licence} = '{code}' THEN '{name}'" for code, name in LICENCE_CARRIERS)
+    return f"CASE {whens} END"
+
+
 def carrier_of(licence="hvfhs_license_num") -> Column:
     """Brand name of an exact licence code; other codes stay as written."""
-    lic = _col(licence)
-    expr = None
-    for code, name in LICENCE_CARRIERS:
-        expr = (F.when(lic == code, F.lit(name)) if expr is None
-                else expr.when(lic == code, F.lit(name)))
-    return expr.otherwise(lic)
+    return F.expr(carrier_sql(licence))
 
 
 def known_carrier(licence="hvfhs_license_num") -> Column:
     """Brand name of an exact licence code, NULL for any other code."""
-    lic = _col(licence)
-    expr = None
-    for code, name in LICENCE_CARRIERS:
-        expr = (F.when(lic == code, F.lit(name)) if expr is None
-                else expr.when(lic == code, F.lit(name)))
-    return expr
+    return F.expr(known_carrier_sql(licence))
+
+
+def cents_sql(c: str) -> str:
+    """SQL for a dollar amount as whole cents (see ``cents``)."""
+    return f"floor({c} * 100.0 + 0.5)"
 
 
 def cents(c) -> Column:
@@ -38,35 +45,43 @@ def cents(c) -> Column:
     error of an integer and ``floor(x * 100 + 0.5)`` recovers it exactly.  Sums
     of cents are exact and stay in fast 64-bit arithmetic.
     """
-    return F.floor(_col(c) * F.lit(100.0) + F.lit(0.5))
+    if isinstance(c, str):
+        return F.expr(cents_sql(c))
+    return F.floor(c * F.lit(100.0) + F.lit(0.5))
 
 
 def dollars(cents_col) -> Column:
     """Whole cents back to a dollar double (the nearest double to the exact value)."""
-    return _col(cents_col) / F.lit(100.0)
+    c = F.col(cents_col) if isinstance(cents_col, str) else cents_col
+    return c / F.lit(100.0)
+
+
+def revenue_cents_sql(null_as_zero: bool = False) -> str:
+    parts = [cents_sql(p) for p in REVENUE_PARTS]
+    if null_as_zero:
+        parts = [f"coalesce({p}, 0)" for p in parts]
+    return " + ".join(parts)
 
 
 def revenue_cents(null_as_zero: bool = False) -> Column:
     """The trip price in cents: fare, tolls, bcf, sales tax, congestion
     surcharge, airport fee and tips.  Driver pay is not revenue.  NULL when any
     part is NULL unless ``null_as_zero``."""
-    parts = [cents(p) for p in REVENUE_PARTS]
-    if null_as_zero:
-        parts = [F.coalesce(p, F.lit(0)) for p in parts]
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total
+    return F.expr(revenue_cents_sql(null_as_zero))
+
+
+WAIT_SECONDS_SQL = "unix_seconds(pickup_datetime) - unix_seconds(request_datetime)"
+PICKUP_HOUR_SQL = "CAST(hour(pickup_datetime) AS BIGINT)"
 
 
-def wait_seconds(pickup="pickup_datetime", request="request_datetime") -> Column:
+def wait_seconds() -> Column:
     """Pickup minus request in whole seconds; negative waits are kept."""
-    return F.unix_seconds(_col(pickup)) - F.unix_seconds(_col(request))
+    return F.expr(WAIT_SECONDS_SQL)
 
 
-def pickup_hour(pickup="pickup_datetime") -> Column:
+def pickup_hour() -> Column:
     """Hour of day of pickup in the session time zone (UTC), as bigint."""
-    return F.hour(_col(pickup)).cast("bigint")
+    return F.expr(PICKUP_HOUR_SQL)
 
 
 def route_key(*parts) -> Column:

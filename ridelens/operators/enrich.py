@@ -53,7 +53,7 @@ def with_derived(trips: DataFrame) -> DataFrame:
     """Add hour of pickup, revenue in cents and wait time in seconds."""
     return trips.select(
         "*",
-        pickup_hour("pickup_datetime").alias("hour_in_day"),
+        pickup_hour().alias("hour_in_day"),
         revenue_cents().alias("revenue_cents"),
         wait_seconds().alias("wait_time"),
     )

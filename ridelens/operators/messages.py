@@ -174,7 +174,7 @@ def feed_volume(feed: DataFrame) -> DataFrame:
     """Per broker-time hour and partition: messages, undecodable messages and
     decodable messages whose trip began more than an hour before receipt."""
     p = with_parsed(feed)
-    pickup = iso_timestamp(F.col("_j.pickup_datetime"))
+    pickup = iso_timestamp("_j.pickup_datetime")
     late = (F.col("decode_status") == "ok") & pickup.isNotNull() & (
         F.unix_micros("broker_time") - F.unix_micros(pickup) > 3600 * 1_000_000)
     return p.groupBy(F.date_trunc("hour", "broker_time").alias("hour_start"), "topic_partition").agg(
