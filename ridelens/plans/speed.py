@@ -40,10 +40,12 @@ def run_speed_layer(spark: SparkSession, data_dir: str, root: str | None = None)
     undecodable messages set aside by a second query on the same feed."""
     ensure_utc(spark)
     root = root or new_run_dir(spark, "speed_layer")
-    _archive_quarantine(spark, data_dir, root)
+    quarantine = _start_files_stream(msg.quarantine(feed_stream(spark, data_dir)), f"{root}/quarantine",
+                                     f"{root}/quarantine_checkpoint")
     run = sl.start_speed_layer(spark, feed_stream(spark, data_dir), read_zones(spark, data_dir),
                                f"{root}/summary", f"{root}/checkpoint", available_now=True)
     _await(run)
+    _await_query(quarantine)
     return run.table
 
 
@@ -129,14 +131,23 @@ def speed_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table.read(spark)
 
 
-def _stream_to_files(df: DataFrame, path: str, checkpoint: str) -> None:
-    q = (df.writeStream.format("parquet").option("path", path)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def _start_files_stream(df: DataFrame, path: str, checkpoint: str):
+    """Append a stream's rows to Parquet files; the sink's commit log keeps
+    each row once across restarts."""
+    return (df.writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _await_query(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
 
+def _stream_to_files(df: DataFrame, path: str, checkpoint: str) -> None:
+    _await_query(_start_files_stream(df, path, checkpoint))
+
+
 def _archive_quarantine(spark, data_dir, root) -> str:
     path = f"{root}/quarantine"
     _stream_to_files(msg.quarantine(feed_stream(spark, data_dir)), path, f"{root}/quarantine_checkpoint")
