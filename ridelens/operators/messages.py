@@ -76,7 +76,7 @@ def typed_messages(feed: DataFrame, keep=FEED_META) -> DataFrame:
 
 
 def compat_increments(admitted: DataFrame, zones: DataFrame, keep=("msg_offset",)) -> DataFrame:
-    """The ten per-message counter increments of the original live layer.
+    """The ten per-message counter increments of the legacy live layer.
 
     Carrier is the brand of an exact licence code, else the text 'null'; zone
     names come from the one-name-per-id map matched on the raw id text

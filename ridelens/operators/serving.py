@@ -126,7 +126,7 @@ def _round_half_away(x):
 
 
 def route_report_compat(requests: DataFrame, batch_compat: DataFrame, speed_compat: DataFrame) -> DataFrame:
-    """Report averages as the original serving layer merged them.
+    """Report averages as the legacy serving layer merged them.
 
     The request's key joins its four fields by '|' (a NULL part is the text
     'null') and is matched against each layer's string route key.  Per layer

@@ -70,7 +70,7 @@ def route_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_hourly_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch summary under the original store's arithmetic (counts of all
+    """The batch summary under the legacy store's arithmetic (counts of all
     trips, totals truncated to whole units after summing)."""
     ensure_utc(spark)
     return route_hourly_of(read_trips(spark, data_dir), read_zones(spark, data_dir), COMPAT)
@@ -118,7 +118,7 @@ def incremental_view_update(spark: SparkSession, data_dir: str,
     return fold_new_trips(spark, table, new, zones, root)
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- SQL stating each result (checked on DuckDB by the tests) ----
 
 
 _TRIP_COLS_SQL = ", ".join(

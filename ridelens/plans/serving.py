@@ -75,7 +75,7 @@ def request_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report averages merged as the original serving layer did."""
+    """Report averages merged as the legacy serving layer did."""
     ensure_utc(spark)
     zones = read_zones(spark, data_dir)
     batch = route_hourly_of(read_trips(spark, data_dir), zones, COMPAT)
@@ -98,7 +98,7 @@ def reconcile_store_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.reconcile(stored, recomputed)
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- SQL stating each result (checked on DuckDB by the tests) ----
 
 _MEASURES = ["congestion_surcharge", "tolls", "revenue", "trip_time", "wait_time"]
 

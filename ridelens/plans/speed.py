@@ -70,7 +70,7 @@ def type_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per admitted message, the original live layer's ten increments."""
+    """Per admitted message, the legacy live layer's ten increments."""
     ensure_utc(spark)
     admitted = msg.admit(msg.decode_messages(read_feed(spark, data_dir)))
     return msg.compat_increments(admitted, read_zones(spark, data_dir))
@@ -121,7 +121,7 @@ def publish_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed summary under the original per-message arithmetic."""
+    """The speed summary under the legacy per-message arithmetic."""
     ensure_utc(spark)
     root = new_run_dir(spark, "speed_compat")
     _archive_quarantine(spark, data_dir, root)
@@ -241,7 +241,7 @@ def layer_handover(spark: SparkSession, data_dir: str, cut_offset: int | None =
     return merged.drop("in_batch", "in_speed")
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- SQL stating each result (checked on DuckDB by the tests) ----
 
 
 _DECODABLE_SQL = ("(value IS NOT NULL AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' "

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states each job's result.
+"""Shared fragments of the SQL that states each job's result.
 
 The statements run on DuckDB over the input tables registered as views
 under their own names; the test suite compares every job with its statement.

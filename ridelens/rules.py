@@ -2,7 +2,7 @@
 
 ``UNIFIED`` (the default) applies one set of rules to both layers so that the
 merged report does not depend on where trips are split between batch and
-stream.  ``COMPAT`` reproduces the original store's arithmetic: counts equal
+stream.  ``COMPAT`` reproduces the legacy store's arithmetic: counts equal
 all trips of a group and totals are truncated to whole units after summing.
 """
 
@@ -30,7 +30,7 @@ ISO_MILLIS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 US_12H_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 SQL_SECONDS_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-# Text written for a missing carrier or zone in the original store's row keys.
+# Text written for a missing carrier or zone in the legacy store's row keys.
 NULL_TEXT = "null"
 
 

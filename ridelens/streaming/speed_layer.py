@@ -65,7 +65,7 @@ def speed_summary(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def compat_speed_summary(feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Route summary under the original live layer's per-message arithmetic."""
+    """Route summary under the legacy live layer's per-message arithmetic."""
     admitted = msg.admit(msg.decode_messages(feed))
     return msg.compat_summary(msg.compat_increments(admitted, zones))
 
@@ -126,7 +126,7 @@ def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, si
 def start_compat_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame,
                              sink_root: str, checkpoint: str, available_now: bool = False,
                              trigger_seconds: float = TRIGGER_SECONDS) -> SpeedRun:
-    """Start (or resume) the speed layer under the original arithmetic."""
+    """Start (or resume) the speed layer under the legacy arithmetic."""
     ensure_utc(spark)
     table = KeyedSummaryTable(sink_root, ["hourly_route"], COMPAT_SCHEMA)
     return start_summary_stream(compat_speed_summary(feed, zones), table, checkpoint,

@@ -1,4 +1,4 @@
-"""Each job against the reference SQL that states its result, on DuckDB.
+"""Each job against the SQL that states its result, run on DuckDB.
 
 Both the regular tables and the small odd copy (nulls, repeated rows,
 repeated keys) are checked.
