@@ -214,3 +214,33 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         dollars(F.sum("revenue_cents")).alias("total_revenue"),
         F.avg("trip_miles").alias("avg_trip_miles"))
+
+
+def borough_hourly_demand(kept: DataFrame) -> DataFrame:
+    """Kept trips per pickup borough and hour of day, with the borough's
+    share of that hour's kept trips."""
+    g = kept.groupBy("pickup_borough", "hour_in_day").agg(F.count(F.lit(1)).alias("trips"))
+    # At most one row per borough in an hour: a dimension-sized window.
+    total = F.sum("trips").over(Window.partitionBy("hour_in_day"))
+    return g.select("pickup_borough", "hour_in_day", "trips", (F.col("trips") / total).alias("share"))
+
+
+def layer_time_coverage(batch_trips: DataFrame, speed_trips: DataFrame) -> DataFrame:
+    """Per layer: trips, the pickup-time range, and how many of its trips fall
+    inside the other layer's pickup range (gaps and overlaps at hand-over)."""
+    def span(df):
+        r = df.agg(F.min("pickup_datetime"), F.max("pickup_datetime")).first()
+        return r[0], r[1]
+    ranges = {"batch": span(batch_trips), "speed": span(speed_trips)}
+    parts = None
+    for layer, df, other in (("batch", batch_trips, "speed"), ("speed", speed_trips, "batch")):
+        lo, hi = ranges[other]
+        inside = (F.col("pickup_datetime").between(F.lit(lo), F.lit(hi)) if lo is not None
+                  else F.lit(False))
+        part = df.agg(F.count(F.lit(1)).alias("trips"),
+                      F.min("pickup_datetime").alias("first_pickup"),
+                      F.max("pickup_datetime").alias("last_pickup"),
+                      F.count(F.when(inside, 1)).alias("inside_other_layer"))
+        part = part.select(F.lit(layer).alias("layer"), "*")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts

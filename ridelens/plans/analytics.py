@@ -265,3 +265,24 @@ FROM ({ENRICHED_SQL}) e
 WHERE pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def borough_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept trips per pickup borough and hour, with each borough's share of
+    the hour, for dispatch planning beside the route view."""
+    return an.borough_hourly_demand(_kept(spark, data_dir))
+
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+SELECT pickup_borough, hour_in_day, trips, trips / SUM(trips) OVER (PARTITION BY hour_in_day) AS share
+FROM (SELECT pickup_borough, hour_in_day, COUNT(*) AS trips FROM ({KEPT_SQL}) GROUP BY 1, 2)
+"""
+
+
+def layer_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup-time coverage of the batch trips and the feed trips, and the
+    trips of each that fall inside the other's range."""
+    from ..operators.messages import typed_messages
+    from ..sources.tables import read_feed
+    ensure_utc(spark)
+    return an.layer_time_coverage(read_trips(spark, data_dir), typed_messages(read_feed(spark, data_dir)))

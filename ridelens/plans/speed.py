@@ -351,3 +351,19 @@ FROM (SELECT *, CASE WHEN {_DECODABLE_SQL} THEN
       FROM trip_messages)
 GROUP BY 1, 2
 """
+
+_BATCH_PICKUPS_SQL = "(SELECT pickup_datetime AT TIME ZONE 'UTC' AS pickup_datetime FROM trip_records)"
+_SPEED_PICKUPS_SQL = f"(SELECT pickup_datetime FROM ({TYPE_MESSAGES_SQL}) tm)"
+
+LAYER_TIME_COVERAGE_SQL = f"""
+WITH b AS {_BATCH_PICKUPS_SQL}, s AS {_SPEED_PICKUPS_SQL},
+rb AS (SELECT MIN(pickup_datetime) AS lo, MAX(pickup_datetime) AS hi FROM b),
+rs AS (SELECT MIN(pickup_datetime) AS lo, MAX(pickup_datetime) AS hi FROM s)
+SELECT 'batch' AS layer, COUNT(*) AS trips, MIN(pickup_datetime) AS first_pickup, MAX(pickup_datetime) AS last_pickup,
+       COUNT(*) FILTER (WHERE pickup_datetime BETWEEN (SELECT lo FROM rs) AND (SELECT hi FROM rs)) AS inside_other_layer
+FROM b
+UNION ALL
+SELECT 'speed', COUNT(*), MIN(pickup_datetime), MAX(pickup_datetime),
+       COUNT(*) FILTER (WHERE pickup_datetime BETWEEN (SELECT lo FROM rb) AND (SELECT hi FROM rb))
+FROM s
+"""

@@ -32,6 +32,8 @@ CASES = [
     (analytics.carrier_share_by_pickup_zone, analytics.CARRIER_SHARE_BY_PICKUP_ZONE_SQL),
     (analytics.airport_trip_summary, analytics.AIRPORT_TRIP_SUMMARY_SQL),
     (analytics.borough_flow_matrix, analytics.BOROUGH_FLOW_MATRIX_SQL),
+    (analytics.borough_hourly_demand, analytics.BOROUGH_HOURLY_DEMAND_SQL),
+    (analytics.layer_time_coverage, speed.LAYER_TIME_COVERAGE_SQL),
 ]
 
 
