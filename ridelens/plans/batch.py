@@ -82,11 +82,14 @@ def route_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.route_averages(route_hourly_of(read_trips(spark, data_dir), read_zones(spark, data_dir)))
 
 
-def batch_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich, aggregate and publish the batch summary from the data folder."""
+def batch_layer_build(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                      prefix: str | None = None) -> DataFrame:
+    """Enrich, aggregate and publish the batch summary from the data folder
+    into ``out_root`` (a fresh folder under the storage root by default)."""
     ensure_utc(spark)
     return build_batch_layer(spark, read_trips(spark, data_dir), read_zones(spark, data_dir),
-                             new_run_dir(spark, "batch_layer"), prefix=unique_name("batch"))
+                             out_root or new_run_dir(spark, "batch_layer"),
+                             prefix=prefix or unique_name("batch"))
 
 
 def fold_new_trips(spark: SparkSession, view_table: str, new_trips: DataFrame,

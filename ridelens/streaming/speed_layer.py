@@ -94,16 +94,23 @@ class SpeedRun:
 
 def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoint: str,
                          trigger_seconds: float | None = TRIGGER_SECONDS,
-                         available_now: bool = False, name: str | None = None) -> SpeedRun:
+                         available_now: bool = False, name: str | None = None,
+                         echo_rows: int = 0) -> SpeedRun:
     """Run an update-mode streaming aggregation into a keyed summary table.
 
     With ``available_now`` the query processes everything available and
     stops; otherwise it triggers every ``trigger_seconds``.  Starting again
-    with the same checkpoint resumes where the last run stopped.
+    with the same checkpoint resumes where the last run stopped.  With
+    ``echo_rows`` each micro-batch also prints that many updated routes.
     """
+    def write(df, batch_id):
+        table.write_batch(df, batch_id)
+        if echo_rows:
+            df.show(echo_rows, truncate=False)
+
     w = (summary.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id)))
+         .foreachBatch(write))
     if name:
         w = w.queryName(name)
     if available_now:

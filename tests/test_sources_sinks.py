@@ -86,3 +86,15 @@ def test_register_views(spark):
     zones = spark.createDataFrame([("1", "North", "Alder", "core")], ZONE_SCHEMA)
     tb.register_views(probe_zones=zones)
     assert spark.sql("SELECT zone FROM probe_zones").first()[0] == "Alder"
+
+
+def test_command_line_builds_the_batch_layer(spark):
+    import subprocess
+    import sys
+    out = _scratch()
+    from .conftest import data_dir
+    r = subprocess.run([sys.executable, "-m", "ridelens", "build-batch", "--data", data_dir("sf0.001"),
+                        "--out", out], capture_output=True, text=True, timeout=600,
+                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert r.returncode == 0, r.stderr[-2000:]
+    assert "published" in r.stdout
