@@ -34,11 +34,28 @@ def fetch_page(url_template: str, limit: int, offset: int, timeout: float = 60.0
     return rows[1:]
 
 
+def page_has_rows(url_template: str, offset: int, timeout: float = 60.0) -> bool:
+    """Whether the page at ``offset`` holds a data row: asks for one row and
+    reads no further than the first line after the header."""
+    url = url_template.format(limit=1, offset=offset)
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as r:
+            stream = io.TextIOWrapper(r, encoding="utf-8", newline="")
+            if not stream.readline():
+                return False
+            for line in stream:
+                if line.strip():
+                    return True
+            return False
+    except (urllib.error.URLError, FileNotFoundError):
+        return False
+
+
 def find_end(url_template: str, page_size: int, start: int) -> int:
     """Row offset of the first empty page at or after ``start``: gallop over
-    page numbers, then bisect."""
+    page numbers, then bisect, probing one row per page on the driver."""
     def has_rows(k):
-        return bool(fetch_page(url_template, page_size, start + k * page_size))
+        return page_has_rows(url_template, start + k * page_size)
     if not has_rows(0):
         return start
     lo, hi = 0, 1

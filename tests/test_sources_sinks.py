@@ -98,3 +98,21 @@ def test_command_line_builds_the_batch_layer(spark):
                        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert r.returncode == 0, r.stderr[-2000:]
     assert "published" in r.stdout
+
+
+def test_paged_source_reads_every_page_once(spark):
+    """Pages of made-up trips behind file: URLs; the last page holds only a header."""
+    from ridelens.sources.paged import find_end, read_paged
+    d = _scratch()
+    header = ",".join(TRIP_COLUMNS)
+    n_rows, size = 23, 5
+    for offset in range(0, 30, size):
+        with open(os.path.join(d, f"page_{offset}.csv"), "w") as f:
+            f.write(header + "\n")
+            for i in range(offset, min(offset + size, n_rows)):
+                f.write(f"HV0003,B{i},,2022-01-01 00:00:{i:02d}," + ",".join([""] * 20) + "\n")
+    url = "file://" + d + "/page_{offset}.csv"
+    assert find_end(url, size, 0) == 25
+    got = read_paged(spark, url, page_size=size)
+    assert got.count() == n_rows
+    assert sorted(r[0] for r in got.select("dispatching_base_num").collect()) == sorted(f"B{i}" for i in range(n_rows))
