@@ -20,11 +20,15 @@ def _version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
-def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Register ``name`` over ``path``, or repoint it there in one catalog step."""
+def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema=None) -> None:
+    """Register ``name`` over ``path``, or repoint it there in one catalog step.
+    With a ``schema`` the table is declared with it, so a location that holds
+    no files yet reads as an empty table."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
+    elif schema is not None:
+        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
     else:
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
