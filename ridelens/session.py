@@ -6,8 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows above which a dimension is joined with a shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows above which a dimension is joined with a shuffle instead of broadcast
+# (about 10 MB for a four-string zone row; the zone lookup has a few hundred).
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def build_session(app_name: str = "ridelens", master: str | None = None,
@@ -25,6 +26,10 @@ def build_session(app_name: str = "ridelens", master: str | None = None,
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+         # Large scan splits and shuffle targets: fewer, fuller tasks on big
+         # inputs; adaptive execution coalesces small shuffle partitions.
+         .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
          .config("spark.sql.streaming.stateStore.providerClass",
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
          .config("spark.ui.enabled", "false"))
