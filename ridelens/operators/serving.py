@@ -181,3 +181,15 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     g = u.groupBy("hourly_route", "counter").agg(F.max("stored").alias("stored"),
                                                  F.max("recomputed").alias("recomputed"))
     return g.where(~F.col("stored").eqNullSafe(F.col("recomputed")))
+
+
+def lookup_route(summary: DataFrame, carrier: str, pickup_zone: str, dropoff_zone: str,
+                 hour: str) -> DataFrame:
+    """The summary row of one route, as a point lookup: equality filters that
+    reach the Parquet scan, where row-group statistics of a key-sorted summary
+    skip everything but the route's row group."""
+    h = int(hour) if hour is not None and hour.isdigit() and str(int(hour)) == hour else None
+    if h is None:
+        return summary.limit(0)
+    return summary.where((F.col("carrier") == carrier) & (F.col("pickup_zone") == pickup_zone)
+                         & (F.col("dropoff_zone") == dropoff_zone) & (F.col("hour_in_day") == h))

@@ -79,7 +79,7 @@ _SIZE_CHECKS: dict = {}
 SIZE_CHECK_SECONDS = 60.0
 
 
-def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(df: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Mark a dimension for broadcast only after checking its size.
 
     Counting a dimension is one cheap job; a dimension above the limit is
@@ -94,4 +94,5 @@ def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Data
     if hit is None or now - hit[1] > SIZE_CHECK_SECONDS:
         hit = (df.count(), now)
         _SIZE_CHECKS[key] = hit
-    return F.broadcast(df) if hit[0] <= row_limit else df
+    limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    return F.broadcast(df) if hit[0] <= limit else df
