@@ -51,9 +51,18 @@ def page_has_rows(url_template: str, offset: int, timeout: float = 60.0) -> bool
         return False
 
 
+MAX_PAGE_NUMBER = 1 << 40
+
+
 def find_end(url_template: str, page_size: int, start: int) -> int:
     """Row offset of the first empty page at or after ``start``: gallop over
-    page numbers, then bisect, probing one row per page on the driver."""
+    page numbers, then bisect, probing one row per page on the driver.
+
+    A URL without ``{offset}`` names a single file: one page.  An endpoint
+    that never runs out of rows is an error, not a truncated read."""
+    if "{offset}" not in url_template:
+        return start + page_size if page_has_rows(url_template, start) else start
+
     def has_rows(k):
         return page_has_rows(url_template, start + k * page_size)
     if not has_rows(0):
@@ -61,6 +70,8 @@ def find_end(url_template: str, page_size: int, start: int) -> int:
     lo, hi = 0, 1
     while has_rows(hi):
         lo, hi = hi, hi * 2
+        if hi > MAX_PAGE_NUMBER:
+            raise RuntimeError(f"endpoint {url_template} does not end; does it honour the offset?")
     while hi - lo > 1:
         mid = (lo + hi) // 2
         if has_rows(mid):
@@ -85,6 +96,8 @@ class _PagedReader(DataSourceReader):
         self.n_fields = len(schema.fields) - 1
 
     def partitions(self):
+        if "{offset}" not in self.url:
+            return [_Page(self.start)] if self.stop > self.start else []
         return [_Page(o) for o in range(self.start, self.stop, self.page_size)]
 
     def read(self, partition):

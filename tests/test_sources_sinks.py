@@ -116,3 +116,14 @@ def test_paged_source_reads_every_page_once(spark):
     got = read_paged(spark, url, page_size=size)
     assert got.count() == n_rows
     assert sorted(r[0] for r in got.select("dispatching_base_num").collect()) == sorted(f"B{i}" for i in range(n_rows))
+
+
+def test_single_file_is_one_page(spark):
+    """A made-up single CSV file read as a one-page endpoint."""
+    from ridelens.sources.paged import read_paged
+    d = _scratch()
+    with open(os.path.join(d, "all.csv"), "w") as f:
+        f.write(",".join(TRIP_COLUMNS) + "\n")
+        for i in range(3):
+            f.write(f"HV0005,B{i}," + ",".join([""] * 22) + "\n")
+    assert read_paged(spark, "file://" + d + "/all.csv", page_size=2).count() == 3
