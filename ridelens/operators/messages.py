@@ -9,7 +9,7 @@ messages that fail, to tell cut-off text from valid JSON that is not an object.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import carrier_of, cents, known_carrier, revenue_cents, route_key
+from ..functions.measures import known_carrier, revenue_cents, route_key
 from ..functions.parsing import iso_timestamp, strict_bigint, strict_double, typed_field
 from ..rules import NULL_TEXT
 from ..schemas import COUNTER_COLUMNS, REVENUE_PARTS, TRIP_COLUMNS, TRIP_FIELDS, struct_of

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregate as agg
 from ..operators import messages as msg
-from ..schemas import COUNTER_COLUMNS, ROUTE_KEYS, TRIP_COLUMNS, TRIP_FIELDS
+from ..schemas import COUNTER_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
 from ..session import ensure_utc, new_run_dir, unique_name
 from ..sinks.tables import recreate_table
 from ..sources.tables import read_feed, read_trips, read_zones
 from ..streaming import speed_layer as sl
 from ..streaming.keyed_table import KeyedSummaryTable
 from ..schemas import struct_of
-from .sql_common import CARRIER_SQL, kept_sql, route_view_sql, typed_field_sql
+from .sql_common import kept_sql, route_view_sql, typed_field_sql
 
 FEED_FILE = "trip_messages.parquet"
 

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ridelens.operators.dimensions import zone_map, zone_names
 from ridelens.schemas import TRIP_COLUMNS, ZONE_SCHEMA
