@@ -73,8 +73,12 @@ class KeyedSummaryTable:
         return u if after is None else u.where(F.col("batch_id") > after)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: newest row per key."""
+        """The current table: newest row per key.  Right after a compaction
+        this is the sorted base itself, read without a shuffle."""
         base_n = self._latest_base(spark)
+        done = _list_numbered(spark, self.updates_path, "batch_id=")
+        if base_n is not None and (not done or done[-1] <= base_n):
+            return spark.read.schema(self.schema).parquet(f"{self.base_path}/upto={base_n}")
         u = self.updates(spark, base_n)
         if base_n is not None:
             base = (spark.read.schema(self.schema).parquet(f"{self.base_path}/upto={base_n}")
