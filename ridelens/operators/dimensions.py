@@ -22,11 +22,13 @@ def zone_names(zones: DataFrame) -> DataFrame:
     return zones.where(F.col("zone").isNotNull()).select("zone").distinct()
 
 
-def zone_map(zones: DataFrame) -> DataFrame:
-    """One name per location id text: the greatest by UTF-8 bytes among its
-    non-NULL names.  Ids with only NULL names are absent."""
-    return (zones.where(F.col("zone").isNotNull())
-            .groupBy("locationid").agg(F.max("zone").alias("zone")))
+def zone_map(zones: DataFrame, order_by: str | None = None) -> DataFrame:
+    """One name per location id text among its non-NULL names: the last
+    written by ``order_by`` when a column orders the rows, else the greatest
+    by UTF-8 bytes.  Ids with only NULL names are absent."""
+    named = zones.where(F.col("zone").isNotNull())
+    pick = F.max_by("zone", order_by) if order_by else F.max("zone")
+    return named.groupBy("locationid").agg(pick.alias("zone"))
 
 
 def zone_map_by_number(zones: DataFrame) -> DataFrame:

@@ -126,3 +126,10 @@ def test_single_file_is_one_page(spark):
         for i in range(3):
             f.write(f"HV0005,B{i}," + ",".join([""] * 22) + "\n")
     assert read_paged(spark, "file://" + d + "/all.csv", page_size=2).count() == 3
+
+
+def test_zone_map_last_write_wins_when_ordered(spark):
+    rows = [("7", "B", "Zeta", "core", 1), ("7", "B", "Alpha", "core", 2), ("8", "B", None, "core", 3)]
+    zones = spark.createDataFrame(rows, "locationid string, borough string, zone string, service_zone string, seq int")
+    assert dict(zone_map(zones, order_by="seq").collect()) == {"7": "Alpha"}
+    assert dict(zone_map(zones).collect()) == {"7": "Zeta"}
