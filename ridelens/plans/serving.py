@@ -221,3 +221,35 @@ u AS (SELECT hourly_route, counter, value AS stored, NULL::BIGINT AS recomputed
 SELECT hourly_route, counter, MAX(stored) AS stored, MAX(recomputed) AS recomputed FROM u
 GROUP BY 1, 2 HAVING MAX(stored) IS DISTINCT FROM MAX(recomputed)
 """
+
+
+def route_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five merged averages per route and UTC pickup month, over the
+    batch trips and the feed trips together, to see routes drift over the
+    year beside the pooled report."""
+    from pyspark.sql import functions as F
+    from ..operators.enrich import kept_trips
+    from ..operators.messages import typed_messages
+    from ..schemas import TRIP_COLUMNS
+    ensure_utc(spark)
+    zones = read_zones(spark, data_dir)
+    trips = read_trips(spark, data_dir).unionByName(
+        typed_messages(read_feed(spark, data_dir)).select(*TRIP_COLUMNS))
+    kept = kept_trips(trips, zones).withColumn(
+        "pickup_month", F.trunc(F.to_date("pickup_datetime"), "month"))
+    keys = ROUTE_KEYS + ["pickup_month"]
+    view = agg.publish_units(agg.raw_summary(kept, keys=keys), keys=keys)
+    return view.select(*keys, *sv.rounded_averages(view))
+
+
+def _monthly_sql() -> str:
+    from .speed import _ALL_TRIPS_SQL
+    from .sql_common import VIEW_MEASURES_SQL, kept_sql
+    view = f"""
+SELECT carrier, pickup_zone, dropoff_zone, hour_in_day,
+       CAST(date_trunc('month', pickup_datetime AT TIME ZONE 'UTC') AS DATE) AS pickup_month, {VIEW_MEASURES_SQL}
+FROM ({kept_sql(_ALL_TRIPS_SQL)}) k GROUP BY 1, 2, 3, 4, 5"""
+    return f"SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, pickup_month, {_ROUNDED_COLS_SQL} FROM ({view}) v"
+
+
+ROUTE_MONTHLY_REPORT_SQL = _monthly_sql()

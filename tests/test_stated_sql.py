@@ -99,6 +99,7 @@ SERVING_CASES = [
     (serving.request_hit_rate, serving.REQUEST_HIT_RATE_SQL),
     (serving.route_report_compat, serving.ROUTE_REPORT_COMPAT_SQL),
     (serving.reconcile_store_with_feed, serving.RECONCILE_STORE_WITH_FEED_SQL),
+    (serving.route_monthly_report, serving.ROUTE_MONTHLY_REPORT_SQL),
 ]
 
 
