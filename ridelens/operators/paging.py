@@ -32,7 +32,9 @@ def page(df: DataFrame, order_by: list, page_size: int, page_number: int) -> Dat
 
 def _deep_page(df: DataFrame, order_by: list, start: int, page_size: int) -> DataFrame:
     spark: SparkSession = df.sparkSession
-    storage_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{storage_root(spark)}/checkpoints")
     ranked = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
               .select("*", F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_mid"))
