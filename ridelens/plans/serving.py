@@ -253,3 +253,12 @@ FROM ({kept_sql(_ALL_TRIPS_SQL)}) k GROUP BY 1, 2, 3, 4, 5"""
 
 
 ROUTE_MONTHLY_REPORT_SQL = _monthly_sql()
+
+
+SUMMARY_TO_CELLS_SQL = f"""
+SELECT hourly_route AS row_key, 'stats:' || counter AS column_name,
+       from_hex(lpad(hex(CAST(value AS BIGINT)), 16, '0')) AS cell
+FROM ({ROUTE_HOURLY_COMPAT_SQL}) s
+UNPIVOT (value FOR counter IN ({", ".join(_COUNTERS)}))
+WHERE value IS NOT NULL
+"""

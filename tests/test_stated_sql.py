@@ -100,6 +100,7 @@ SERVING_CASES = [
     (serving.route_report_compat, serving.ROUTE_REPORT_COMPAT_SQL),
     (serving.reconcile_store_with_feed, serving.RECONCILE_STORE_WITH_FEED_SQL),
     (serving.route_monthly_report, serving.ROUTE_MONTHLY_REPORT_SQL),
+    (serving.summary_to_cells, serving.SUMMARY_TO_CELLS_SQL),
 ]
 
 
