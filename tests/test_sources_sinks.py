@@ -92,9 +92,10 @@ def test_command_line_builds_the_batch_layer(spark):
     import sys
     out = _scratch()
     from .conftest import data_dir
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
     r = subprocess.run([sys.executable, "-m", "ridelens", "build-batch", "--data", data_dir("sf0.001"),
-                        "--out", out], capture_output=True, text=True, timeout=600,
-                       cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+                        "--out", out], capture_output=True, text=True, timeout=600, cwd=_scratch(), env=env)
     assert r.returncode == 0, r.stderr[-2000:]
     assert "published" in r.stdout
 
