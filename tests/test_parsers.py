@@ -73,3 +73,22 @@ def test_parsers_agree_with_the_rules(spark, values):
         assert (r["d"] is None and want_d is None) or math.isclose(r["d"], want_d), s
         assert r["i"] == py_iso(s), s
         assert r["a"] == py_any(s), s
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(0, 10**6)), min_size=20, max_size=200))
+def test_rounding_is_exact_half_away_from_zero(spark, pairs):
+    from fractions import Fraction
+
+    from ridelens.functions.measures import round_ratio_2dp
+    pairs += [(1, 2), (-1, 2), (5, 10), (-5, 10), (15, 10), (0, 3)]
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    got = df.select("n", "d", round_ratio_2dp("n", "d").alias("r")).collect()
+    for n, d, r in got:
+        if d == 0:
+            assert r is None
+            continue
+        q = Fraction(abs(n), d)
+        hundredths = int(q + Fraction(1, 2))
+        want = (hundredths if n >= 0 else -hundredths) / 100
+        assert r == want, (n, d, r, want)
