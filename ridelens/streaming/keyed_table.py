@@ -35,11 +35,13 @@ def _list_numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
 class KeyedSummaryTable:
     """Latest row per key, maintained from update-mode micro-batches."""
 
-    def __init__(self, root: str, keys, schema: StructType, compact_every: int = 100):
+    def __init__(self, root: str, keys, schema: StructType, compact_every: int = 100,
+                 files_per_batch: int = 8):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
+        self.files_per_batch = files_per_batch
 
     @property
     def updates_path(self) -> str:
@@ -55,7 +57,9 @@ class KeyedSummaryTable:
         Every ``compact_every`` batches the table is compacted, so readers
         never scan more than that many micro-batch folders past the base.
         """
-        (batch.select(*self.schema.fieldNames())
+        # A micro-batch carries only the routes it touched: gather them into
+        # a few files instead of one per state partition.
+        (batch.select(*self.schema.fieldNames()).repartition(self.files_per_batch, *self.keys)
          .write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}"))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession)
