@@ -46,6 +46,60 @@ def request_match(requests: DataFrame, routes: DataFrame):
             & (request_hour(requests["hour"]) == routes["hour_in_day"]))
 
 
+HOT_SHARE = 0.01
+
+
+def split_hot_left_join(left: DataFrame, right: DataFrame, left_keys: list, right_keys: list,
+                        hot_share: float = HOT_SHARE) -> DataFrame:
+    """Left join of many requests against a table with one row per key,
+    safe when one key holds a large share of the requests.
+
+    * Rows with a NULL key can match nothing: they skip the join (a shuffle
+      would send them all to one partition).
+    * Keys holding at least ``hot_share`` of the rows (so at most
+      ``1 / hot_share`` keys) join through a broadcast of just their rows of
+      ``right``: a proven size bound.
+    * All other rows use an ordinary shuffle join.
+
+    ``left_keys`` and ``right_keys`` are matching lists of Columns.  The
+    result has ``left``'s columns then ``right``'s."""
+    n = len(left_keys)
+    lk = [f"_lk{i}" for i in range(n)]
+    rk = [f"_rk{i}" for i in range(n)]
+    L = left.select("*", *[k.alias(a) for k, a in zip(left_keys, lk)])
+    R = right.select(*[k.alias(a) for k, a in zip(right_keys, rk)], *right.columns)
+    any_null = F.lit(False)
+    for a in lk:
+        any_null = any_null | F.col(a).isNull()
+    valid = L.where(~any_null)
+    total = valid.count()
+    threshold = max(1, int(hot_share * total + 0.999999))
+    hot = (valid.groupBy(*lk).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= threshold).select(*lk))
+    hot_b = F.broadcast(hot)
+    hot_right = R.join(F.broadcast(hot.toDF(*rk)), rk, "left_semi")
+    cond = None
+    for a, b in zip(lk, rk):
+        c = F.col(a) == F.col(b)
+        cond = c if cond is None else cond & c
+    out_hot = valid.join(hot_b, lk, "left_semi").join(F.broadcast(hot_right), cond, "left")
+    out_cold = valid.join(hot_b, lk, "left_anti").join(R, cond, "left")
+    nulls = L.where(any_null).select(*L.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                   for f in R.schema.fields])
+    cols = left.columns + right.columns
+    return (out_hot.select(*cols).unionByName(out_cold.select(*cols))
+            .unionByName(nulls.select(*cols)))
+
+
+def _request_keys(requests: DataFrame) -> list:
+    return [requests["carrier"], requests["pickup_location"], requests["dropoff_location"],
+            request_hour(requests["hour"])]
+
+
+def _route_keys(routes: DataFrame) -> list:
+    return [routes["carrier"], routes["pickup_zone"], routes["dropoff_zone"], routes["hour_in_day"]]
+
+
 def rounded_averages(merged: DataFrame) -> list:
     """The five merged averages, rounded half away from zero to 2 decimals
     from exact totals; money in dollars, durations in minutes."""
@@ -65,10 +119,11 @@ def rounded_averages(merged: DataFrame) -> list:
 def route_report(requests: DataFrame, merged: DataFrame) -> DataFrame:
     """One row per request with the five merged averages of its route;
     NULL averages when the route is in neither layer or a count is 0."""
-    r = requests.alias("r")
-    m = merged.alias("m")
-    j = r.join(m, request_match(r, m), "left")
-    return j.select(*[F.col(f"r.{c}").alias(c) for c in REQUEST_COLUMNS], *rounded_averages(merged))
+    r = requests.select(*REQUEST_COLUMNS)
+    m = merged.select(*[F.col(c).alias(f"m_{c}") for c in merged.columns])
+    j = split_hot_left_join(r, m, _request_keys(r), [m[f"m_{c}"] for c in ROUTE_KEYS])
+    j = j.select(*REQUEST_COLUMNS, *[F.col(f"m_{c}").alias(c) for c in merged.columns if c not in ROUTE_KEYS])
+    return j.select(*REQUEST_COLUMNS, *rounded_averages(j))
 
 
 def all_routes_report(merged: DataFrame) -> DataFrame:
@@ -107,13 +162,13 @@ _UNPADDED_HOUR = r"\A([0-9]|1[0-9]|2[0-3])\z"
 def request_hit_rate(requests: DataFrame, merged: DataFrame) -> DataFrame:
     """Per UTC request date: requests, and how many find their route in the
     batch layer, the speed layer, either, and how many typed a bad hour."""
-    r = requests.alias("r")
-    m = merged.select(*ROUTE_KEYS, "in_batch", "in_speed").alias("m")
-    j = r.join(m, request_match(r, m), "left")
-    hb = F.coalesce(F.col("m.in_batch"), F.lit(False))
-    hs = F.coalesce(F.col("m.in_speed"), F.lit(False))
-    bad_hour = ~F.coalesce(F.col("r.hour").rlike(_UNPADDED_HOUR), F.lit(False))
-    return j.groupBy(F.to_date("r.requested_at").alias("request_date")).agg(
+    r = requests.select("requested_at", "carrier", "pickup_location", "dropoff_location", "hour")
+    m = merged.select(*[F.col(c).alias(f"m_{c}") for c in ROUTE_KEYS], "in_batch", "in_speed")
+    j = split_hot_left_join(r, m, _request_keys(r), [m[f"m_{c}"] for c in ROUTE_KEYS])
+    hb = F.coalesce(F.col("in_batch"), F.lit(False))
+    hs = F.coalesce(F.col("in_speed"), F.lit(False))
+    bad_hour = ~F.coalesce(F.col("hour").rlike(_UNPADDED_HOUR), F.lit(False))
+    return j.groupBy(F.to_date("requested_at").alias("request_date")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(hb, 1)).alias("found_batch"),
         F.count(F.when(hs, 1)).alias("found_speed"),
@@ -146,7 +201,7 @@ def route_report_compat(requests: DataFrame, batch_compat: DataFrame, speed_comp
     text = [F.coalesce(F.col(c), F.lit(NULL_TEXT)) for c in ["carrier", "pickup_location",
                                                              "dropoff_location", "hour"]]
     r = requests.select(*REQUEST_COLUMNS, F.concat_ws("|", *text).alias("_key"))
-    j = r.join(per_key, r["_key"] == per_key["hourly_route"], "left")
+    j = split_hot_left_join(r, per_key, [r["_key"]], [per_key["hourly_route"]])
     outs = []
     for m, name in REPORT_MEASURES:
         v = F.col(m) / F.lit(60.0) if m in ("trip_time", "wait_time") else F.col(m)

@@ -37,3 +37,27 @@ def test_partitioning_and_order_do_not_matter(spark):
     want = sorted(map(tuple, route_hourly_of(trips, zones).collect()))
     shuffled = trips.orderBy(F.rand(7)).repartition(13)
     assert sorted(map(tuple, route_hourly_of(shuffled, zones).collect())) == want
+
+
+def test_hot_route_split_join_equals_plain_join(spark):
+    """A third of the requests name one route, some have NULL fields (made up
+    for the test); the split join returns what a plain left join returns."""
+    from ridelens.operators import serving as sv
+    from ridelens.plans.serving import merged_layers
+    d = data_dir("sf0.01")
+    merged = merged_layers(spark, d)
+    reqs = spark.read.parquet(f"{d}/route_requests.parquet")
+    hot = merged.first()
+    n = reqs.count()
+    extra = spark.range(n // 2).select(
+        (F.col("id") + 10**15).alias("request_id"), F.current_timestamp().alias("requested_at"),
+        F.lit(hot["carrier"]).alias("carrier"), F.lit(hot["pickup_zone"]).alias("pickup_location"),
+        F.lit(hot["dropoff_zone"]).alias("dropoff_location"),
+        F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.lit(str(hot["hour_in_day"]))).alias("hour"))
+    reqs = reqs.unionByName(extra)
+    got = sorted(map(tuple, sv.route_report(reqs, merged).collect()), key=str)
+    r, m = reqs.alias("r"), merged.alias("m")
+    plain = r.join(m, sv.request_match(r, m), "left").select(
+        *[F.col(f"r.{c}").alias(c) for c in sv.REQUEST_COLUMNS], *sv.rounded_averages(merged))
+    assert got == sorted(map(tuple, plain.collect()), key=str)
+    assert len(got) == reqs.count()
