@@ -22,7 +22,7 @@ def route_hourly_of(trips: DataFrame, zones: DataFrame, profile=UNIFIED) -> Data
 
 
 def build_batch_layer(spark: SparkSession, trips: DataFrame, zones: DataFrame,
-                      out_root: str, prefix: str = "batch") -> DataFrame:
+                      out_root: str, prefix: str = "batch", rebuild: bool = True) -> DataFrame:
     """Build the batch layer end to end.
 
     1. Store the enriched trips as a Parquet table, replacing earlier ones.
@@ -30,7 +30,8 @@ def build_batch_layer(spark: SparkSession, trips: DataFrame, zones: DataFrame,
        replacing it.
     3. Publish the summary keyed by route, sorted by key: a full rebuild
        replaces the whole summary, so a rerun on the same input changes
-       nothing.
+       nothing; with ``rebuild=False`` rows of routes present in ``trips``
+       replace their old rows and other routes stay.
     Returns the published summary.
     """
     ensure_utc(spark)
@@ -42,7 +43,7 @@ def build_batch_layer(spark: SparkSession, trips: DataFrame, zones: DataFrame,
     view = agg.publish_units(_raw_from_enriched(kept))
     view = overwrite_table(view, f"{prefix}_route_hourly", out_root, fmt="orc")
     summary = view.select(route_key(*ROUTE_KEYS).alias("hourly_route"), *view.columns)
-    return publish_keyed(summary, f"{prefix}_route_summary", out_root, ROUTE_KEYS, rebuild=True)
+    return publish_keyed(summary, f"{prefix}_route_summary", out_root, ROUTE_KEYS, rebuild=rebuild)
 
 
 def _raw_from_enriched(kept: DataFrame) -> DataFrame:
