@@ -61,3 +61,22 @@ def test_hot_route_split_join_equals_plain_join(spark):
         *[F.col(f"r.{c}").alias(c) for c in sv.REQUEST_COLUMNS], *sv.rounded_averages(merged))
     assert got == sorted(map(tuple, plain.collect()), key=str)
     assert len(got) == reqs.count()
+
+
+def test_batch_publish_by_key_keeps_other_routes(spark):
+    import tempfile
+    from ridelens.plans.batch import build_batch_layer
+    d = data_dir("odd")
+    trips, zones = read_trips(spark, d), read_zones(spark, d)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = trips.where(F.month("pickup_datetime") <= 6)
+    late = trips.where(F.month("pickup_datetime") > 6)
+    first = build_batch_layer(spark, early, zones, root, prefix="upsert_probe")
+    before = {tuple(r[1:5]): tuple(r) for r in first.collect()}
+    after = {tuple(r[1:5]): tuple(r) for r in
+             build_batch_layer(spark, late, zones, root, prefix="upsert_probe", rebuild=False).collect()}
+    late_view = {tuple(r[0:4]) for r in route_hourly_of(late, zones).collect()}
+    assert set(after) == set(before) | late_view
+    for k, row in after.items():
+        if k not in late_view:
+            assert row == before[k]
