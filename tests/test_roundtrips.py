@@ -121,3 +121,20 @@ def test_round_half_away_exact(spark):
     got = [r[0] for r in df.select(round_ratio_2dp("n", "d")).collect()]
     for g, (_, _, w) in zip(got, cases):
         assert (g is None and w is None) or math.isclose(g, w)
+
+
+def test_quarantine_reasons(spark):
+    """Feed values made up for the test: one of each kind of undecodable message."""
+    from ridelens.schemas import FEED_SCHEMA
+    values = [None, "", '{"hvfhs_license_num":"HV0003","tolls":"6', "[1,2]", '"text"', "123", "null",
+              '{"hvfhs_license_num":"HV0003","extra":{"n":1},"trip_time":" 600 "}']
+    t = dt.datetime(2023, 1, 1)
+    feed = spark.createDataFrame([(i, 0, t, v) for i, v in enumerate(values)], FEED_SCHEMA)
+    reasons = {r["msg_offset"]: r["reason"] for r in msg.quarantine(feed).collect()}
+    assert reasons == {0: "null_value", 1: "malformed", 2: "malformed", 3: "not_object",
+                       4: "not_object", 5: "not_object", 6: "not_object"}
+    decoded = msg.decode_messages(feed).collect()
+    assert [r["msg_offset"] for r in decoded] == [7]
+    assert decoded[0]["trip_time"] == " 600 " and decoded[0]["tolls"] is None
+    typed = msg.typed_messages(feed).first()
+    assert typed["trip_time"] == 600 and typed["hvfhs_license_num"] == "HV0003"
