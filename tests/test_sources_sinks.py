@@ -134,3 +134,22 @@ def test_zone_map_last_write_wins_when_ordered(spark):
     zones = spark.createDataFrame(rows, "locationid string, borough string, zone string, service_zone string, seq int")
     assert dict(zone_map(zones, order_by="seq").collect()) == {"7": "Alpha"}
     assert dict(zone_map(zones).collect()) == {"7": "Zeta"}
+
+
+def test_command_line_speed_layer_until_caught_up(spark):
+    import subprocess
+    import sys
+    from .conftest import data_dir
+    from ridelens.streaming import speed_layer as sl
+    from ridelens.streaming.keyed_table import KeyedSummaryTable
+    out = _scratch()
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    r = subprocess.run([sys.executable, "-m", "ridelens", "speed-layer", "--data", data_dir("sf0.001"),
+                        "--out", out, "--until-caught-up"], capture_output=True, text=True, timeout=600,
+                       cwd=_scratch(), env=env)
+    assert r.returncode == 0, r.stderr[-2000:]
+    table = KeyedSummaryTable(f"{out}/speed/summary", sl.ROUTE_KEYS, sl.VIEW_SCHEMA)
+    from ridelens.sources.tables import read_feed, read_zones
+    want = sl.speed_summary(read_feed(spark, data_dir("sf0.001")), read_zones(spark, data_dir("sf0.001")))
+    assert sorted(map(tuple, table.read(spark).collect())) == sorted(map(tuple, want.collect()))
