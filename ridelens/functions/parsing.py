@@ -40,8 +40,11 @@ def strict_bigint_sql(c: str) -> str:
 
 
 def strict_double_sql(c: str) -> str:
+    # An exponent too large for a double casts to infinity, which is not a value.
     t = f"trim({c})"
-    return f"CASE WHEN {t} RLIKE {sql_literal(_DOUBLE_TEXT)} THEN try_cast({t} AS DOUBLE) END"
+    v = f"try_cast({t} AS DOUBLE)"
+    return (f"CASE WHEN {t} RLIKE {sql_literal(_DOUBLE_TEXT)} "
+            f"AND abs({v}) < CAST('Infinity' AS DOUBLE) THEN {v} END")
 
 
 def zone_number_sql(c: str) -> str:

@@ -91,5 +91,5 @@ def typed_field_sql(col: str, type_name: str) -> str:
         return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
     if type_name == "double":
         return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-                f"THEN TRY_CAST({t} AS DOUBLE) END)")
+                f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)")
     return col

@@ -61,7 +61,7 @@ def py_any(s):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(texts, min_size=50, max_size=200))
 def test_parsers_agree_with_the_rules(spark, values):
-    values += ["2023-01-05T08:14:00.000", " 600 ", "12.5", "6,55", "1e3", "-0", "+7", ".5", "5.",
+    values += ["2023-01-05T08:14:00.000", " 600 ", "12.5", "6,55", "1e3", "-0", "+7", ".5", "5.", "12e512",
                "01/02/2022 01:04:05 PM", "2022-02-30T00:00:00.000", "2022-01-02 13:04:05", ""]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     rows = df.select("s", strict_bigint("s").alias("b"), strict_double("s").alias("d"),
@@ -70,7 +70,8 @@ def test_parsers_agree_with_the_rules(spark, values):
         s = r["s"]
         assert r["b"] == py_bigint(s), s
         want_d = py_double(s)
-        assert (r["d"] is None and want_d is None) or math.isclose(r["d"], want_d), s
+        assert (r["d"] is None) == (want_d is None), (s, r["d"], want_d)
+        assert r["d"] is None or math.isclose(r["d"], want_d), s
         assert r["i"] == py_iso(s), s
         assert r["a"] == py_any(s), s
 
