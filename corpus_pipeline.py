@@ -55,7 +55,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     ``n_tokens`` and ``n_bytes`` of the decoded text.
     """
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, decoded=True).select(
         "doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.length("decoded").cast("long").alias("n_bytes"))
 

@@ -33,7 +33,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
                0x3000]
 CHUNK = 128
 SLAB = 1 << 20
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray]:
@@ -231,43 +231,51 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Encode whole texts with the vocabulary of a rank file's content.
 
     Returns ``id_col``, ``ids`` (the token ids packed as little-endian unsigned
     32-bit numbers) and ``offsets`` (packed likewise with 64 bits: the byte at
-    which each token starts, then the text's length in bytes) for every row. Null
-    and empty texts have no ids. Repeated rows and rows without an id are encoded
-    like any other; other columns are ignored.
+    which each token starts, then the text's length in bytes) for every row. With
+    ``decoded``, the ids are decoded again where they are, and ``decoded`` holds
+    those bytes instead of the offsets. Null and empty texts have no ids. Repeated
+    rows and rows without an id are encoded like any other; other columns are
+    ignored.
     """
+    last = "decoded" if decoded else "offsets"
+
     def run(batches):
         words = _vocabulary(ranks)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in _blocks(texts):
-                ids = list(words.encode(texts[a:b]))
-                offsets = [words.offsets(np.frombuffer(x, "<u4")).astype("<i8").tobytes() for x in ids]
+                packed = list(words.encode(texts[a:b]))
+                ids = [np.frombuffer(x, "<u4") for x in packed]
+                offsets = [words.offsets(x) for x in ids]
+                rest = [words.decode(*x) if decoded else x[1].astype("<i8").tobytes() for x in zip(ids, offsets)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
-                    [id_col, "ids", "offsets"])
+                    [batch.column(0).slice(a, b - a), pa.array(packed, pa.binary()), pa.array(rest, pa.binary())],
+                    [id_col, "ids", last])
 
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary, offsets binary")
+    return rows.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary, {last} binary")
 
 
-def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add the column ``decoded``, the UTF-8 bytes of what :func:`encode` gave, in place of its offsets."""
+def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFrame:
+    """``id_col`` and ``decoded``, the UTF-8 bytes, of rows with packed ``ids``; null ids give null."""
     def run(batches):
         words = _vocabulary(ranks)
         for batch in batches:
             for k in range(batch.num_rows):
-                key, ids, offsets = (batch.column(c).slice(k, 1) for c in range(3))
-                text = words.decode(np.frombuffer(ids[0].as_py(), "<u4"), np.frombuffer(offsets[0].as_py(), "<i8"))
-                yield pa.RecordBatch.from_arrays([key, ids, pa.array([text], pa.binary())], [id_col, "ids", "decoded"])
+                packed = batch.column(1)[k].as_py()
+                ids = np.frombuffer(packed or b"", "<u4")
+                text = None if packed is None else words.decode(ids, words.offsets(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, 1), pa.array([text], pa.binary())],
+                                                 [id_col, "decoded"])
 
-    id_col = encoded.columns[0]
-    return encoded.mapInArrow(
-        run, f"`{id_col}` {encoded.schema[0].dataType.simpleString()}, ids binary, decoded binary")
+    return encoded.select(id_col, "ids").mapInArrow(
+        run, f"`{id_col}` {encoded.schema[id_col].dataType.simpleString()}, decoded binary")
 
 
 def read_ranks(path: str) -> bytes:
@@ -280,6 +288,6 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and decoded bytes of all documents."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
