@@ -11,7 +11,9 @@ PHONE = r"(?<![\w.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9
 SOCIAL = r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w-]|\.[0-9])"
 DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-])"
-PERSONAL = f"{EMAIL}|{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD}"
+#: All but the first characters that a number can start with are passed over at once.
+NUMBERS = f"(?=[0-9+(])(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD})"
+PERSONAL = f"{EMAIL}|{NUMBERS}"
 
 #: The Gregorian calendar repeats after 400 years, which are 27 * 5411 days.
 FIRST_DAY, DAYS = "1700-01-01", (27, 5411)
@@ -125,7 +127,7 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     new = F.transform(found, lambda m: pseudonym(m, F.lit(key)))
     joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), new, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
-    some = text.rlike(PERSONAL)
+    some = text.rlike(NUMBERS) | (text.contains("@") & text.rlike(EMAIL))
     changed = F.when(some, F.struct(joined.alias("text"), F.size(F.filter(
         F.arrays_zip(found.alias("old"), new.alias("new")), lambda p: p["old"] != p["new"])).alias("n"))).otherwise(
             F.struct(text.alias("text"), F.lit(0).alias("n")))

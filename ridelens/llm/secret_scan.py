@@ -11,7 +11,7 @@ HEX = r"[0-9a-f]{24,}"
 #: Tokens without a keyword: 20 or more characters with capital and small letters
 #: and digits. What the kinds before it take up is passed over.
 OPAQUE = (rf"{ASSIGNED}|{ACCESS}|{HEX}|(?<![A-Za-z0-9+/_=-])"
-          r"((?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,})")
+          r"((?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]+)")
 KINDS = [("assign", ASSIGNED, 1), ("access", ACCESS, 0), ("hex", HEX, 0), ("opaque", OPAQUE, 2)]
 LEAST_ASSIGNED = 6
 BASE_KINDS = 3
