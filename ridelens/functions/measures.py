@@ -33,9 +33,13 @@ def known_carrier(licence="hvfhs_license_num") -> Column:
     return F.expr(known_carrier_sql(licence))
 
 
+# Amounts from here on are no prices; as cents, sums of a trip's parts stay far from 64 bits.
+AMOUNT_LIMIT = "1.0e13D"
+
+
 def cents_sql(c: str) -> str:
     """SQL for a dollar amount as whole cents (see ``cents``)."""
-    return f"floor({c} * 100.0 + 0.5)"
+    return f"CASE WHEN abs({c}) < {AMOUNT_LIMIT} THEN floor({c} * 100.0 + 0.5) END"
 
 
 def cents(c) -> Column:
@@ -43,11 +47,12 @@ def cents(c) -> Column:
 
     Amounts carry at most two decimals, so ``x * 100`` lies within rounding
     error of an integer and ``floor(x * 100 + 0.5)`` recovers it exactly.  Sums
-    of cents are exact and stay in fast 64-bit arithmetic.
+    of cents are exact and stay in fast 64-bit arithmetic.  Infinite, NaN and
+    absurdly large amounts give NULL.
     """
     if isinstance(c, str):
         return F.expr(cents_sql(c))
-    return F.floor(c * F.lit(100.0) + F.lit(0.5))
+    return F.when(F.abs(c) < F.expr(AMOUNT_LIMIT), F.floor(c * F.lit(100.0) + F.lit(0.5)))
 
 
 def dollars(cents_col) -> Column:

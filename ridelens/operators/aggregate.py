@@ -33,13 +33,15 @@ def _truncate_whole(units_sum, scale: int):
 
 def raw_summary(kept: DataFrame, profile: Profile = UNIFIED,
                 keys=ROUTE_KEYS) -> DataFrame:
-    """Per route: ``<m>_count`` and the exact integer total ``_units_<m>``."""
+    """Per route: ``<m>_count`` and the exact integer total ``_units_<m>``.
+
+    A total beyond 64 bits, as bad trip times can give, is NULL for its route."""
     units = measure_units(kept)
     aggs = []
     for m in MEASURES:
         v = units[m]
         count = F.count(F.lit(1)) if profile.count_all_rows else F.count(v)
-        aggs += [count.alias(f"{m}_count"), F.sum(v).alias(f"_units_{m}")]
+        aggs += [count.alias(f"{m}_count"), F.try_sum(v).alias(f"_units_{m}")]
     return kept.groupBy(*keys).agg(*aggs)
 
 
@@ -91,7 +93,7 @@ def add_views(*views: DataFrame) -> DataFrame:
     aggs = []
     for m in MEASURES:
         aggs += [F.sum(f"{m}_count").alias(f"{m}_count"),
-                 F.sum(f"_units_{m}").alias(f"_units_{m}")]
+                 F.try_sum(f"_units_{m}").alias(f"_units_{m}")]
     return publish_units(u.groupBy(*ROUTE_KEYS).agg(*aggs))
 
 
@@ -104,7 +106,7 @@ def merge_layers(batch_view: DataFrame, speed_view: DataFrame) -> DataFrame:
     aggs = [F.max("in_batch").alias("in_batch"), F.max("in_speed").alias("in_speed")]
     for m in MEASURES:
         aggs += [F.sum(f"{m}_count").alias(f"{m}_count"),
-                 F.sum(f"_units_{m}").alias(f"_units_{m}")]
+                 F.try_sum(f"_units_{m}").alias(f"_units_{m}")]
     merged = b.unionByName(s).groupBy(*ROUTE_KEYS).agg(*aggs)
     return publish_units(merged, keys=ROUTE_KEYS + ["in_batch", "in_speed"])
 

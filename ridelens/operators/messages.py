@@ -8,6 +8,7 @@ messages that fail, to tell cut-off text from valid JSON that is not an object.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ..functions.measures import known_carrier, revenue_cents, route_key
 from ..functions.parsing import iso_timestamp, strict_bigint, strict_double, typed_field
@@ -16,26 +17,33 @@ from ..schemas import COUNTER_COLUMNS, REVENUE_PARTS, TRIP_COLUMNS, TRIP_FIELDS,
 from ..session import sized_broadcast
 from .dimensions import zone_map
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = struct_of([(n, "string") for n in TRIP_COLUMNS] + [(_CORRUPT, "string")])
+_END = "_end"
+_DECODE_SCHEMA = ArrayType(struct_of([(n, "string") for n in TRIP_COLUMNS] + [(_END, "string")]))
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 FEED_META = ["msg_offset", "broker_time"]
 
 
 def with_parsed(feed: DataFrame) -> DataFrame:
     """Add the parsed message ``_j`` and its ``decode_status``: 'ok',
-    'null_value', 'malformed' (not JSON, cut off or empty) or 'not_object'."""
-    j = F.from_json("value", _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    'null_value', 'malformed' (not JSON, cut off or empty) or 'not_object'.
+
+    The parser stops at the end of the first JSON value, whatever follows.  So
+    the message is parsed as the first of two array elements: only if it is one
+    whole object does the marker come second and last."""
+    j = F.from_json(F.concat(F.lit("["), "value", F.lit(f',{{"{_END}":"1"}}]')), _DECODE_SCHEMA, _STRICT)
     # Exploding a one-element array makes the parsed struct a generated
     # column: filters on it stay above the parse instead of being pushed down
     # with the parse inlined into each condition, so every message is parsed
     # exactly once.
-    p = feed.select("*", F.explode(F.array(j)).alias("_j"))
-    failed = F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()
+    p = feed.select("*", F.explode(F.array(j)).alias("_both"))
+    whole = (F.size("_both") == 2) & F.get("_both", F.lit(0)).isNotNull() & (F.get("_both", F.lit(1))[_END] == "1")
+    failed = ~F.coalesce(whole, F.lit(False))
+    valid = F.try_parse_json("value").isNotNull() & F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
     status = (F.when(F.col("value").isNull(), "null_value")
-              .when(failed & F.try_parse_json("value").isNull(), "malformed")
+              .when(failed & ~valid, "malformed")
               .when(failed, "not_object")
               .otherwise("ok"))
-    return p.withColumn("decode_status", status)
+    return p.withColumn("decode_status", status).withColumn("_j", F.get("_both", F.lit(0))).drop("_both")
 
 
 def decode_messages(feed: DataFrame, keep=FEED_META) -> DataFrame:
@@ -125,7 +133,7 @@ def compat_increments(admitted: DataFrame, zones: DataFrame, keep=("msg_offset",
 
 def compat_summary(increments: DataFrame) -> DataFrame:
     """Sum the increments by route key."""
-    return increments.groupBy("hourly_route").agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
+    return increments.groupBy("hourly_route").agg(*[F.try_sum(c).alias(c) for c in COUNTER_COLUMNS])
 
 
 def trips_to_messages(trips: DataFrame) -> DataFrame:
