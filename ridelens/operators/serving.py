@@ -176,8 +176,18 @@ def request_hit_rate(requests: DataFrame, merged: DataFrame) -> DataFrame:
         F.count(F.when(bad_hour, 1)).alias("malformed_hour"))
 
 
-def _round_half_away(x):
-    return F.signum(x) * F.floor(F.abs(x) * 100 + F.lit(0.5)) / F.lit(100.0)
+def _mean_of_means(m: str, divisor: int):
+    """SQL for the mean of both layers' averages by ``divisor``, rounded half away from zero to two decimals.
+
+    With layers (t, n) and (u, k) the mean is (t k + u n) / 2 n k: one exact
+    fraction of whole numbers, rounded once.  A missing layer counts as 0 / 1 and
+    isn't one of the layers averaged over.
+    """
+    t, n, u, k = (f"_{m}_{x}" for x in ("t", "n", "u", "k"))
+    top = f"(coalesce({t}, 0) * {k} + coalesce({u}, 0) * {n})"
+    layers = f"(int({t} IS NOT NULL) + int({u} IS NOT NULL))"
+    bottom = f"({n} * {k} * {layers} * {divisor})"
+    return F.expr(f"CASE WHEN {layers} > 0 THEN sign({top}) * ((abs({top}) * 200 + {bottom}) div (2 * {bottom})) / 100D END")
 
 
 def route_report_compat(requests: DataFrame, batch_compat: DataFrame, speed_compat: DataFrame) -> DataFrame:
@@ -189,23 +199,25 @@ def route_report_compat(requests: DataFrame, batch_compat: DataFrame, speed_comp
     merged value is the plain mean over layers holding the key whose total is
     not NULL; durations are divided by 60.  Rounded half away from zero.
     """
-    layers = None
-    for name, df in (("batch", batch_compat), ("speed", speed_compat)):
-        cols = [F.col("hourly_route")]
+    layers = []
+    for in_batch, df in ((True, batch_compat), (False, speed_compat)):
+        cols = [F.col("hourly_route"), F.lit(in_batch).alias("_in_batch")]
         for m, _ in REPORT_MEASURES:
             n, t = F.col(f"{m}_count"), F.col(f"total_{m}")
-            cols.append(F.when(t.isNotNull(), F.when(n > 0, t / n).otherwise(F.lit(0.0))).alias(m))
-        part = df.select(*cols)
-        layers = part if layers is None else layers.unionByName(part)
-    per_key = layers.groupBy("hourly_route").agg(*[F.avg(m).alias(m) for m, _ in REPORT_MEASURES])
+            cols += [F.when(n > 0, t).otherwise(t * 0).cast("decimal(19,0)").alias(f"_{m}_total"), n.alias(f"_{m}_rows")]
+        layers.append(df.select(*cols))
+    aggs = []
+    for m, _ in REPORT_MEASURES:
+        for own, total, rows in ((F.col("_in_batch"), "t", "n"), (~F.col("_in_batch"), "u", "k")):
+            n_rows = F.greatest(F.coalesce(F.max(F.when(own, F.col(f"_{m}_rows"))), F.lit(1)), F.lit(1))
+            aggs += [F.max(F.when(own, F.col(f"_{m}_total"))).alias(f"_{m}_{total}"),
+                     n_rows.cast("decimal(12,0)").alias(f"_{m}_{rows}")]
+    per_key = layers[0].unionByName(layers[1]).groupBy("hourly_route").agg(*aggs)
     text = [F.coalesce(F.col(c), F.lit(NULL_TEXT)) for c in ["carrier", "pickup_location",
                                                              "dropoff_location", "hour"]]
     r = requests.select(*REQUEST_COLUMNS, F.concat_ws("|", *text).alias("_key"))
     j = split_hot_left_join(r, per_key, [r["_key"]], [per_key["hourly_route"]])
-    outs = []
-    for m, name in REPORT_MEASURES:
-        v = F.col(m) / F.lit(60.0) if m in ("trip_time", "wait_time") else F.col(m)
-        outs.append(_round_half_away(v).alias(name))
+    outs = [_mean_of_means(m, 60 if m in ("trip_time", "wait_time") else 1).alias(name) for m, name in REPORT_MEASURES]
     return j.select(*REQUEST_COLUMNS, *outs)
 
 

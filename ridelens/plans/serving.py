@@ -177,28 +177,34 @@ GROUP BY 1
 """
 
 
-def _compat_layer_sql(src: str) -> str:
-    cols = ", ".join(
-        f"CASE WHEN total_{m} IS NOT NULL THEN CASE WHEN {m}_count > 0 THEN total_{m} / {m}_count ELSE 0.0 END END AS {m}"
-        for m in _MEASURES)
-    return f"SELECT hourly_route, {cols} FROM ({src}) l"
+def _compat_layer_sql(src: str, layer: int) -> str:
+    cols = ", ".join(f"CASE WHEN {m}_count > 0 THEN total_{m} ELSE total_{m} * 0 END::HUGEINT AS t_{m}, "
+                     f"greatest({m}_count, 1)::HUGEINT AS n_{m}" for m in _MEASURES)
+    return f"SELECT hourly_route, {layer} AS layer, {cols} FROM ({src}) l"
 
 
-def _half_away_sql(x: str) -> str:
-    return f"sign({x}) * floor(abs({x}) * 100 + 0.5) / 100.0"
+def _exact_mean_sql(m: str, divisor: int) -> str:
+    """The mean of one or two layers' exact averages, rounded half away from zero to two decimals."""
+    top = f"CASE WHEN layers_{m} = 1 THEN t_{m} ELSE t0_{m} * n1_{m} + t1_{m} * n0_{m} END"
+    bottom = f"{divisor} * CASE WHEN layers_{m} = 1 THEN n_{m} ELSE 2 * n0_{m} * n1_{m} END"
+    return f"sign({top}) * ((abs({top}) * 200 + {bottom}) // (2 * ({bottom}))) / 100.0"
 
 
+_PER_LAYER_SQL = ", ".join(
+    f"COUNT(t_{m}) AS layers_{m}, MAX(t_{m}) AS t_{m}, MAX(n_{m}) FILTER (t_{m} IS NOT NULL) AS n_{m}, " + ", ".join(
+        f"MAX({x}_{m}) FILTER (layer = {k}) AS {x}{k}_{m}" for x in "tn" for k in (0, 1)) for m in _MEASURES)
+
 ROUTE_REPORT_COMPAT_SQL = f"""
 WITH per_key AS (
-  SELECT hourly_route, {", ".join(f"AVG({m}) AS {m}" for m in _MEASURES)}
-  FROM ({_compat_layer_sql(ROUTE_HOURLY_COMPAT_SQL)} UNION ALL {_compat_layer_sql(SPEED_SUMMARY_COMPAT_SQL)}) u
+  SELECT hourly_route, {_PER_LAYER_SQL}
+  FROM ({_compat_layer_sql(ROUTE_HOURLY_COMPAT_SQL, 0)} UNION ALL {_compat_layer_sql(SPEED_SUMMARY_COMPAT_SQL, 1)}) u
   GROUP BY 1)
 SELECT r.request_id, r.carrier, r.pickup_location, r.dropoff_location, r.hour,
-       {_half_away_sql("k.congestion_surcharge")} AS avg_congestion_surcharge,
-       {_half_away_sql("k.tolls")} AS avg_tolls,
-       {_half_away_sql("k.revenue")} AS avg_price,
-       {_half_away_sql("k.trip_time / 60.0")} AS avg_trip_time_min,
-       {_half_away_sql("k.wait_time / 60.0")} AS avg_wait_time_min
+       {_exact_mean_sql("congestion_surcharge", 1)} AS avg_congestion_surcharge,
+       {_exact_mean_sql("tolls", 1)} AS avg_tolls,
+       {_exact_mean_sql("revenue", 1)} AS avg_price,
+       {_exact_mean_sql("trip_time", 60)} AS avg_trip_time_min,
+       {_exact_mean_sql("wait_time", 60)} AS avg_wait_time_min
 FROM route_requests r LEFT JOIN per_key k
   ON concat_ws('|', COALESCE(r.carrier, 'null'), COALESCE(r.pickup_location, 'null'),
                COALESCE(r.dropoff_location, 'null'), COALESCE(r.hour, 'null')) = k.hourly_route

@@ -71,3 +71,20 @@ def test_rows_with_other_field_counts_are_kept_aside(spark):
     assert paged.typed_rows(rows).count() == 1
     aside = [json.loads(r["bad_row"]) for r in paged.bad_rows(rows).collect()]
     assert sorted(map(len, aside)) == [2, 25]
+
+
+def test_legacy_means_round_exact_halves_away_from_zero(spark):
+    """51 over 40 is 1.275 exactly, and the mean of 1/4 and 3/200 is 0.1325."""
+    from ridelens.operators.serving import REPORT_MEASURES, route_report_compat
+    columns = ["hourly_route", *[c for m, _ in REPORT_MEASURES for c in (f"{m}_count", f"total_{m}")]]
+
+    def layer(rows):
+        return spark.createDataFrame([(key, *[n, t] * 5) for key, n, t in rows], ", ".join(
+            f"{c} {'string' if c == 'hourly_route' else 'long'}" for c in columns))
+
+    requests = spark.createDataFrame([(1, "A", "p", "d", "1"), (2, "B", "p", "d", "1"), (3, "C", "p", "d", "1"),
+                                      (4, "D", "p", "d", "1")], "request_id long, carrier string, "
+                                     "pickup_location string, dropoff_location string, hour string")
+    got = route_report_compat(requests, layer([("A|p|d|1", 40, 51), ("B|p|d|1", 4, 1), ("D|p|d|1", 40, -51)]),
+                              layer([("B|p|d|1", 200, 3)]))
+    assert {r["request_id"]: r["avg_tolls"] for r in got.collect()} == {1: 1.28, 2: 0.13, 3: None, 4: -1.28}
