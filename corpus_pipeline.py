@@ -26,20 +26,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat that id, one stays. A group without any id keeps one row.
+    Of rows that repeat that id, one stays. Rows without an id can't be named by a
+    group; they stay, but for exact repeats.
     """
-    groups = simhash_dedup.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    kept = docs.join(dropped.select("doc_id").distinct().alias("x"),
-                     docs["doc_id"].eqNullSafe(F.col("x.doc_id")), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    others = simhash_dedup.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).union(docs.where("doc_id is null").dropDuplicates())
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or slightly edited."""
-    copies = decontaminate.find_copies(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = copies.select("doc_id").distinct().alias("x")
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("x.doc_id")), "left_anti")
+    """Drop the documents that hold a benchmark item, verbatim or slightly edited.
+
+    A document is told by its id and text, so rows that share an id or have none
+    are judged one by one.
+    """
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text")
+    copies = decontaminate.find_copies(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "key")
+    found = copies.select("doc_id.*").distinct().alias("x")
+    same = docs["doc_id"].eqNullSafe(F.col("x.doc_id")) & (F.xxhash64(docs["text"]) == F.col("x.version"))
+    return docs.join(found, same, "left_anti")
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def main_text(page: str | None, share: float = 0.2) -> str:
     """
     found = list(blocks(page or ""))
     depths = {path: _named(path) for path in {b.path for b in found}}
-    least = min(1, max(depths.values(), default=0))
+    least = max(0, min(1, max(depths.values(), default=0)))
     found = [b for b in found if depths[b.path] >= least]
     if not found:
         return ""
