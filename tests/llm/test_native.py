@@ -54,7 +54,7 @@ def test_licences_by_canonical_text(spark):
 
 
 def test_pseudonyms_keep_formats_and_links(spark):
-    text = ("+1 (988) 555-2485 988-555-2485 4111 1111 1111 1111 4111111111111111 4111111111111112 1980-02-29 02/29/1980 "
+    text = ("+1 (988) 555-2485 988-555-2485 or 4111 1111 1111 1111 4111111111111111 4111111111111112 1980-02-29 02/29/1980 "
             "29/02/1980 70.123.182.155 300.1.1.1 123-45-6789 1.2.3 a.b@example.com")
     docs = spark.createDataFrame([(1, text, 1), (2, None, 1), (None, "", 1), (4, "x 4111-1111-1111-1111", 1)],
                                  "doc_id long, text string, n_replaced int")
@@ -62,11 +62,11 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[2] is None and got[None] == ""
     new, old = re.sub(r"\b(\d{4}) (?=\d{4}\b)", r"\1", got[1]).split(), re.sub(r"\b(\d{4}) (?=\d{4}\b)", r"\1", text).split()
     same = {o for o, n in zip(old, new) if o == n}
-    assert same == {"+1", "4111111111111112", "29/02/1980", "300.1.1.1", "1.2.3"}
-    assert [re.sub(r"\d", "9", o) for o in old[:6]] == [re.sub(r"\d", "9", n) for n in new[:6]]
+    assert same == {"+1", "or", "4111111111111112", "29/02/1980", "300.1.1.1", "1.2.3"}
+    assert [re.sub(r"\d", "9", o) for o in old[:7]] == [re.sub(r"\d", "9", n) for n in new[:7]]
     assert re.sub(r"\D", "", new[1] + new[2]) == re.sub(r"\D", "", new[3])
-    assert new[4] == new[5] == re.sub(r"\D", "", got[4])
-    digits = [int(d) for d in reversed(new[4])]
+    assert new[5] == new[6] == re.sub(r"\D", "", got[4])
+    digits = [int(d) for d in reversed(new[5])]
     assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
 
 
