@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,16 +220,22 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about SLAB characters, or single longer ones."""
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about SLAB bytes, or single longer ones, each with its first row.
+
+    Only one run at a time is turned into strings, however large the batch is.
+    """
+    def run(a: int, b: int) -> tuple[int, list[str]]:
+        return a, [t or "" for t in texts.slice(a, b - a).to_pylist()]
+
     start = size = 0
-    for k, text in enumerate(texts):
-        if size and size + len(text) > SLAB:
-            yield start, k
+    for k, length in enumerate(pc.binary_length(texts).to_pylist()):
+        if size and size + (length or 0) > SLAB:
+            yield run(start, k)
             start, size = k, 0
-        size += len(text) + 1
+        size += (length or 0) + 1
     if start < len(texts):
-        yield start, len(texts)
+        yield run(start, len(texts))
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -248,14 +255,13 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     def run(batches):
         words = _vocabulary(ranks)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in _blocks(texts):
-                packed = list(words.encode(texts[a:b]))
+            for start, texts in _blocks(batch.column(1)):
+                packed = list(words.encode(texts))
                 ids = [np.frombuffer(x, "<u4") for x in packed]
                 offsets = [words.offsets(x) for x in ids]
                 rest = [words.decode(*x) if decoded else x[1].astype("<i8").tobytes() for x in zip(ids, offsets)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(packed, pa.binary()), pa.array(rest, pa.binary())],
+                    [batch.column(0).slice(start, len(texts)), pa.array(packed, pa.binary()), pa.array(rest, pa.binary())],
                     [id_col, "ids", last])
 
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
