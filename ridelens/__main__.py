@@ -6,7 +6,8 @@
     python -m ridelens ingest-pages --data DIR --out DIR
 
 ``--data`` is a folder of ``<table>.parquet`` inputs; ``--out`` a shared folder
-for outputs.  The speed layer resumes from its checkpoint under ``--out``.
+for outputs.  The speed layer resumes from its checkpoint under ``--out``, and
+``report`` answers from what the other two have stored there.
 """
 
 import argparse
@@ -36,19 +37,15 @@ def main(argv=None) -> None:
         from .plans.speed import feed_stream
         from .sources.tables import read_zones
         from .streaming import speed_layer as sl
-        from .streaming.keyed_table import KeyedSummaryTable
-        table = KeyedSummaryTable(f"{out}/speed/summary", sl.ROUTE_KEYS, sl.VIEW_SCHEMA)
-        run = sl.start_summary_stream(sl.speed_summary(feed_stream(spark, args.data),
-                                                       read_zones(spark, args.data)),
-                                      table, f"{out}/speed/checkpoint",
-                                      available_now=args.until_caught_up, echo_rows=args.echo)
-        run.query.awaitTermination()
+        sl.start_speed_layer(spark, feed_stream(spark, args.data), read_zones(spark, args.data),
+                             f"{out}/speed/summary", f"{out}/speed/checkpoint",
+                             available_now=args.until_caught_up, echo_rows=args.echo).wait()
     elif args.command == "report":
         from .operators import serving as sv
-        from .plans.serving import merged_layers
+        from .plans.serving import published_layers
         from .sinks.tables import overwrite_table
         from .sources.tables import read_requests
-        report = sv.route_report(read_requests(spark, args.data), merged_layers(spark, args.data))
+        report = sv.route_report(read_requests(spark, args.data), published_layers(spark, out, f"{out}/speed/summary"))
         overwrite_table(report, "route_report", f"{out}/report", sort_keys=["request_id"])
         print(f"answered {spark.table('route_report').count()} requests under {out}/report")
     elif args.command == "ingest-pages":

@@ -1,36 +1,38 @@
 """Ordered slices of a table, as a limit/offset endpoint serves them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import storage_root
 
-# Above this many rows up to the end of a page, a page is cut from a global
-# range-partitioned sort instead of per-partition top-k buffers.
-TOP_K_ROW_LIMIT = 5_000_000
 
-
-def page(df: DataFrame, order_by: list, page_size: int, page_number: int) -> DataFrame:
+def page(df: DataFrame, time_col: str, ties: list, page_size: int, page_number: int) -> DataFrame:
     """Rows ``page_number * page_size + 1`` to ``(page_number + 1) * page_size``
-    of ``df`` in the given order, with their 1-based ``position``.
+    of ``df`` by ``time_col`` (missing times last), then by ``ties``, with their
+    1-based ``position``.
 
-    Early pages use Spark's top-k (each partition keeps only its first rows);
-    deep pages sort globally by range, count rows per partition, and keep the
-    partitions that overlap the page, so no task holds more than its own
-    partition.
+    Rows are counted by day first, and only the days that overlap the page are
+    sorted: by range, over as many tasks as they need.
     """
-    start = page_number * page_size
-    cols = df.columns
-    if start + page_size <= TOP_K_ROW_LIMIT:
-        top = df.orderBy(*order_by).offset(start).limit(page_size) if start else \
-            df.orderBy(*order_by).limit(page_size)
-        # At most page_size rows remain, in one task.
-        pos = F.row_number().over(Window.orderBy(*order_by)) + F.lit(start)
-        return top.select(pos.cast("bigint").alias("position"), *cols)
-    return _deep_page(df, order_by, start, page_size)
-
-
-def _deep_page(df: DataFrame, order_by: list, start: int, page_size: int) -> DataFrame:
+    start, end = page_number * page_size, (page_number + 1) * page_size
+    counted = df.groupBy(F.unix_date(F.to_date(time_col)).alias("day")).count().collect()  # one row a day
+    before, days, skipped = 0, [], 0
+    for day, n in sorted(counted, key=lambda r: (r["day"] is None, r["day"] or 0)):
+        if before + n <= start:
+            skipped += n
+        elif before < end:
+            days.append(day)
+        before += n
+    dated = [day for day in days if day is not None]
+    wanted = F.col(time_col).isNull() if None in days else F.lit(False)
+    if dated:
+        first, after = (F.date_from_unix_date(F.lit(d)).cast("timestamp") for d in (dated[0], dated[-1] + 1))
+        wanted |= (F.col(time_col) >= first) & (F.col(time_col) < after)
+    return _sorted_slice(df.where(wanted), [F.asc_nulls_last(time_col), *ties], start - skipped, page_size, skipped)
+
+
+def _sorted_slice(df: DataFrame, order_by: list, start: int, size: int, skipped: int) -> DataFrame:
+    """``size`` rows after the first ``start`` in order, where ``skipped`` more rows come before ``df``."""
     spark: SparkSession = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
@@ -48,6 +50,6 @@ def _deep_page(df: DataFrame, order_by: list, start: int, page_size: int) -> Dat
     # Index within a partition: monotonically_increasing_id puts the
     # partition id in the upper 31 bits.
     idx = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    pos = F.col("_before") + idx + 1
-    out = ranked.join(F.broadcast(base), "_pid").select(pos.alias("position"), *df.columns)
-    return out.where((F.col("position") > start) & (F.col("position") <= start + page_size))
+    place = F.col("_before") + idx
+    return (ranked.join(F.broadcast(base), "_pid").where((place >= start) & (place < start + size))
+            .select((place + skipped + 1).alias("position"), *df.columns))

@@ -221,9 +221,8 @@ def page_trips(spark: SparkSession, data_dir: str, page_number: int = 0,
     from ..operators.paging import page
     ensure_utc(spark)
     trips = read_trips(spark, data_dir)
-    order = [F.asc_nulls_last("request_datetime")] + [
-        F.asc_nulls_last(c) for c in TRIP_COLUMNS if c != "request_datetime"]
-    return page(trips, order, page_size, page_number)
+    ties = [F.asc_nulls_last(c) for c in TRIP_COLUMNS if c != "request_datetime"]
+    return page(trips, "request_datetime", ties, page_size, page_number)
 
 
 PAGE_TRIPS_SQL = f"""

@@ -13,9 +13,10 @@ from ..operators import serving as sv
 from ..operators.audits import cells_to_summary
 from ..rules import COMPAT
 from ..session import ensure_utc, new_run_dir, unique_name
-from ..sinks.tables import overwrite_table
+from ..sinks.tables import overwrite_table, read_newest
 from ..sources.tables import read_cells, read_feed, read_requests, read_trips, read_zones
-from ..streaming.speed_layer import compat_speed_summary, speed_summary
+from ..streaming.keyed_table import KeyedSummaryTable
+from ..streaming.speed_layer import VIEW_SCHEMA, compat_speed_summary, speed_summary
 from .batch import route_hourly_of
 from .speed import SPEED_LAYER_SUMMARY_SQL, SPEED_SUMMARY_COMPAT_SQL
 from .batch import ROUTE_HOURLY_COMPAT_SQL
@@ -35,6 +36,20 @@ def merged_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.merge_layers(*layers(spark, data_dir))
 
 
+def stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged summary, stored first: a report looks it up more than once, but reads the trips once."""
+    path = new_run_dir(spark, "merged_layers")
+    merged_layers(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def published_layers(spark: SparkSession, batch_root: str, speed_root: str, prefix: str = "batch") -> DataFrame:
+    """The merge of the summaries that the batch build and the speed layer have stored."""
+    ensure_utc(spark)
+    batch = read_newest(spark, batch_root, f"{prefix}_route_summary").drop("hourly_route")
+    return agg.merge_layers(batch, KeyedSummaryTable(speed_root, ROUTE_KEYS, VIEW_SCHEMA).read(spark))
+
+
 def merge_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: summed counts and totals of both layers, with layer flags."""
     return merged_layers(spark, data_dir)
@@ -42,7 +57,7 @@ def merge_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report request answered with its route's five merged averages."""
-    return sv.route_report(read_requests(spark, data_dir), merged_layers(spark, data_dir))
+    return sv.route_report(read_requests(spark, data_dir), stored_layers(spark, data_dir))
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +86,7 @@ def layer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request day, requests found in each layer, either, or typed badly."""
-    return sv.request_hit_rate(read_requests(spark, data_dir), merged_layers(spark, data_dir))
+    return sv.request_hit_rate(read_requests(spark, data_dir), stored_layers(spark, data_dir))
 
 
 def route_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:

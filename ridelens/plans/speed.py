@@ -30,9 +30,7 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _await(run) -> None:
-    run.query.awaitTermination()
-    if run.query.exception() is not None:
-        raise RuntimeError(str(run.query.exception()))
+    run.wait()
 
 
 def run_speed_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> KeyedSummaryTable:
@@ -40,12 +38,9 @@ def run_speed_layer(spark: SparkSession, data_dir: str, root: str | None = None)
     undecodable messages set aside by a second query on the same feed."""
     ensure_utc(spark)
     root = root or new_run_dir(spark, "speed_layer")
-    quarantine = _start_files_stream(msg.quarantine(feed_stream(spark, data_dir)), f"{root}/quarantine",
-                                     f"{root}/quarantine_checkpoint")
     run = sl.start_speed_layer(spark, feed_stream(spark, data_dir), read_zones(spark, data_dir),
                                f"{root}/summary", f"{root}/checkpoint", available_now=True)
     _await(run)
-    _await_query(quarantine)
     return run.table
 
 

@@ -33,6 +33,26 @@ def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
+def folders(spark: SparkSession, path: str, finished: bool = True) -> list[str]:
+    """Names of the folders under ``path``, by default only those whose write has ended."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = [st.getPath() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return [p.getName() for p in found
+            if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def read_newest(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The newest version of a table stored under ``root``, also by another process."""
+    versions = folders(spark, f"{root.rstrip('/')}/{name}")
+    if not versions:
+        raise FileNotFoundError(f"no table {name} has been stored under {root}")
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}/{max(versions)}")
+
+
 def write_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                   sort_keys=None, partition_by=None) -> str:
     """Write ``df`` as a new version folder and return its path.

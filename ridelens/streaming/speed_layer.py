@@ -90,6 +90,12 @@ class SpeedRun:
     """A started speed-layer query and the table it keeps."""
     query: StreamingQuery
     table: KeyedSummaryTable
+    quarantine: StreamingQuery | None = None
+
+    def wait(self) -> None:
+        """Wait until the run stops; raises if one of its queries has failed."""
+        for query in filter(None, (self.query, self.quarantine)):
+            query.awaitTermination()
 
 
 def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoint: str,
@@ -122,12 +128,23 @@ def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoin
 
 def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, sink_root: str,
                       checkpoint: str, available_now: bool = False,
-                      trigger_seconds: float = TRIGGER_SECONDS, compact_every: int = 100) -> SpeedRun:
-    """Start (or resume from ``checkpoint``) the route-hour speed layer."""
+                      trigger_seconds: float = TRIGGER_SECONDS, compact_every: int = 100,
+                      echo_rows: int = 0) -> SpeedRun:
+    """Start (or resume from ``checkpoint``) the route-hour speed layer.
+
+    A second query sets undecodable messages aside under ``sink_root``/quarantine,
+    each once across restarts.
+    """
     ensure_utc(spark)
+    aside = (msg.quarantine(feed).writeStream.format("parquet").option("path", f"{sink_root}/quarantine")
+             .option("checkpointLocation", f"{checkpoint}-quarantine"))
+    aside = aside.trigger(availableNow=True) if available_now else \
+        aside.trigger(processingTime=f"{trigger_seconds} seconds")
     table = KeyedSummaryTable(sink_root, ROUTE_KEYS, VIEW_SCHEMA, compact_every)
-    return start_summary_stream(speed_summary(feed, zones), table, checkpoint,
-                                trigger_seconds, available_now)
+    run = start_summary_stream(speed_summary(feed, zones), table, checkpoint, trigger_seconds, available_now,
+                               echo_rows=echo_rows)
+    run.quarantine = aside.start()
+    return run
 
 
 def start_compat_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame,

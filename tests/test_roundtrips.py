@@ -10,7 +10,7 @@ from ridelens.operators import audits as au
 from ridelens.operators import messages as msg
 from ridelens.operators import serving as sv
 from ridelens.operators.enrich import kept_trips
-from ridelens.operators.paging import _deep_page, page
+from ridelens.operators.paging import page
 from ridelens.plans import analytics, audits, speed
 from ridelens.plans.batch import route_hourly_of
 from ridelens.rules import COMPAT
@@ -95,16 +95,18 @@ def test_updates_fold_to_the_summary(spark):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, want.select(*latest.columns).collect()))
 
 
-def test_deep_page_equals_top_k_page(spark):
+def test_pages_are_slices_of_the_sorted_table(spark):
     d = data_dir("sf0.01")
     trips = read_trips(spark, d)
-    order = [F.asc_nulls_last("request_datetime")] + [F.asc_nulls_last(c) for c in TRIP_COLUMNS
-                                                      if c != "request_datetime"]
-    for number in (0, 3, 11):
-        a = page(trips, order, 1000, number).collect()
-        b = _deep_page(trips, order, number * 1000, 1000).collect()
-        assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
-        assert len(a) == (1000 if number < 11 else trips.count() - 11000)
+    ties = [F.asc_nulls_last(c) for c in TRIP_COLUMNS if c != "request_datetime"]
+    everything = [tuple(r) for r in trips.orderBy(F.asc_nulls_last("request_datetime"), *ties).collect()]
+    last = len(everything) // 1000
+    for number in (0, 3, last, last + 1):
+        found = page(trips, "request_datetime", ties, 1000, number)
+        assert "TakeOrdered" not in found._jdf.queryExecution().toString()
+        rows = sorted(found.collect(), key=lambda r: r["position"])
+        assert [r["position"] for r in rows] == list(range(number * 1000 + 1, number * 1000 + 1 + len(rows)))
+        assert [tuple(r)[1:] for r in rows] == everything[number * 1000:(number + 1) * 1000]
     assert audits.page_trips(spark, d, page_number=5, page_size=5000).count() == 0
 
 

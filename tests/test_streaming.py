@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators import messages as msg
-from ridelens.schemas import FEED_SCHEMA
+from ridelens.plans import batch, serving, speed
+from ridelens.schemas import FEED_SCHEMA, struct_of
 from ridelens.sources.tables import read_feed, read_zones
 from ridelens.streaming import speed_layer as sl
+from ridelens.streaming.keyed_table import KeyedSummaryTable
 
 from .conftest import data_dir
 
@@ -107,3 +109,32 @@ def test_archive_and_quarantine_once(spark, landed):
     archived = spark.read.parquet(os.path.join(out, "trips"))
     assert archived.count() == msg.typed_messages(feed).count()
     assert archived.select("msg_offset").distinct().count() == archived.count()
+
+
+def test_unfinished_micro_batches_are_invisible(spark):
+    root = tempfile.mkdtemp(prefix="run-keyed-", dir="/tmp")
+    table = KeyedSummaryTable(root, ["k"], struct_of([("k", "string"), ("n", "bigint")]), compact_every=0)
+    for batch_id in (0, 99, 100, 101):
+        table.write_batch(spark.createDataFrame([("a", batch_id), (str(batch_id), 1)], "k string, n bigint"), batch_id)
+    # As if the writer had died before the last batch was complete.
+    os.remove(os.path.join(root, "updates", "segment=1", "batch_id=101", "_SUCCESS"))
+    want = [("0", 1), ("100", 1), ("99", 1), ("a", 100)]
+    assert sorted(map(tuple, table.read(spark).collect())) == want
+    assert sorted(map(tuple, table.compact(spark).collect())) == want
+    table.write_batch(spark.createDataFrame([("a", 7)], "k string, n bigint"), 101)
+    assert table.updates(spark, after=100).count() == 1
+    assert dict(map(tuple, table.read(spark).collect()))["a"] == 7
+
+
+def test_report_from_stored_summaries(spark, landed):
+    """Layers stored by the batch build and the speed layer answer as those computed from trips and messages do."""
+    d = landed[0]
+    out = tempfile.mkdtemp(prefix="run-report-", dir="/tmp")
+    batch.batch_layer_build(spark, d, out_root=out, prefix="stored")
+    run = sl.start_speed_layer(spark, speed.feed_stream(spark, d), read_zones(spark, d), f"{out}/speed", f"{out}/ck",
+                               available_now=True)
+    run.wait()
+    assert spark.read.parquet(f"{out}/speed/quarantine").count() == msg.quarantine(read_feed(spark, d)).count()
+    merged = serving.published_layers(spark, out, f"{out}/speed", "stored")
+    assert _rows(merged) == _rows(serving.merged_layers(spark, d).select(*merged.columns))
+    assert "trip_records" not in merged._jdf.queryExecution().toString()
