@@ -60,14 +60,14 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue and wait time; stored as a Parquet table replacing earlier runs."""
     ensure_utc(spark)
     e = enrich(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return overwrite_table(e, unique_name("enriched_trips"), new_run_dir(spark, "enriched_trips"))
+    return overwrite_table(e, "fhv_enriched_trips", new_run_dir(spark, "enriched_trips"))
 
 
 def route_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core batch view, stored as a columnar table replacing its contents."""
     ensure_utc(spark)
     view = route_hourly_of(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return overwrite_table(view, unique_name("route_hourly"), new_run_dir(spark, "route_hourly"), fmt="orc")
+    return overwrite_table(view, "route_hourly", new_run_dir(spark, "route_hourly"), fmt="orc")
 
 
 def route_hourly_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,12 @@ def route_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_layer_build(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                      prefix: str | None = None) -> DataFrame:
+                      prefix: str = "batch") -> DataFrame:
     """Enrich, aggregate and publish the batch summary from the data folder
     into ``out_root`` (a fresh folder under the storage root by default)."""
     ensure_utc(spark)
     return build_batch_layer(spark, read_trips(spark, data_dir), read_zones(spark, data_dir),
-                             out_root or new_run_dir(spark, "batch_layer"),
-                             prefix=prefix or unique_name("batch"))
+                             out_root or new_run_dir(spark, "batch_layer"), prefix)
 
 
 def fold_new_trips(spark: SparkSession, view_table: str, new_trips: DataFrame,

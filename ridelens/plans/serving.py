@@ -12,7 +12,7 @@ from ..operators import aggregate as agg
 from ..operators import serving as sv
 from ..operators.audits import cells_to_summary
 from ..rules import COMPAT
-from ..session import ensure_utc, new_run_dir, unique_name
+from ..session import ensure_utc, new_run_dir
 from ..sinks.tables import overwrite_table, read_newest
 from ..sources.tables import read_cells, read_feed, read_requests, read_trips, read_zones
 from ..streaming.keyed_table import KeyedSummaryTable
@@ -68,7 +68,7 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_routes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged report for every route, written as a table sorted by key."""
     report = sv.all_routes_report(merged_layers(spark, data_dir))
-    return overwrite_table(report, unique_name("all_routes_report"),
+    return overwrite_table(report, "all_routes_report",
                            new_run_dir(spark, "all_routes_report"), sort_keys=ROUTE_KEYS)
 
 

@@ -6,13 +6,17 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from ridelens.operators.dimensions import zone_map, zone_names
+from ridelens.plans import batch, ingest, serving
 from ridelens.schemas import TRIP_COLUMNS, ZONE_SCHEMA
 from ridelens.sinks import tables as tb
 from ridelens.sources import csv_pages as cp
 from ridelens.sources.tables import read_orc, read_parquet
 
+from .conftest import data_dir
+
 
 def _scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -153,3 +157,14 @@ def test_command_line_speed_layer_until_caught_up(spark):
     from ridelens.sources.tables import read_feed, read_zones
     want = sl.speed_summary(read_feed(spark, data_dir("sf0.001")), read_zones(spark, data_dir("sf0.001")))
     assert sorted(map(tuple, table.read(spark).collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("job", [batch.enrich_trips, batch.route_hourly_view, batch.batch_layer_build,
+                                 ingest.ingest_trip_pages, ingest.ingest_zone_lookup, serving.all_routes_report])
+def test_jobs_replace_their_tables(spark, job):
+    first = job(spark, data_dir("sf0.001"))
+    n, tables = first.count(), {t.name for t in spark.catalog.listTables()}
+    second = job(spark, data_dir("odd"))
+    assert {t.name for t in spark.catalog.listTables()} == tables
+    assert second.count() == job(spark, data_dir("odd")).count()
+    assert first.count() == n  # what was read before stays readable
