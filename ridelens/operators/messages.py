@@ -200,3 +200,32 @@ def publish_messages_kafka(messages: DataFrame, servers: str, topic: str) -> Non
 def write_messages_text(messages: DataFrame, path: str) -> None:
     """Write messages as text lines, one JSON object per line."""
     messages.select("value").write.mode("errorifexists").text(path)
+
+
+#: Offsets in one slice of the feed; messages meet micro-batches slice by slice.
+LAG_SLICE = 1024
+
+
+def batch_lag(log: DataFrame, feed: DataFrame, trigger_seconds: int = 5) -> DataFrame:
+    """Per micro-batch in the speed layer's log: its messages, the oldest one's
+    broker time, and how long that one waited until the batch was finished.
+
+    A batch that ran again counts each message once, from its first trigger to its
+    first finish. Batches without messages or without a finish stay, with NULLs.
+    """
+    def slice_of(offset: str):
+        return F.floor(F.col(offset) / LAG_SLICE)
+
+    ranges = (log.where("last_offset >= first_offset").select("batch_id", "first_offset", "last_offset").distinct()
+              .withColumn("slice", F.explode(F.sequence(slice_of("first_offset"), slice_of("last_offset")))))
+    read = (feed.select("msg_offset", "broker_time", slice_of("msg_offset").alias("slice")).join(ranges, "slice")
+            .where(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
+            .groupBy("batch_id", "msg_offset").agg(F.min("broker_time").alias("broker_time"))
+            .groupBy("batch_id").agg(F.count("*").alias("messages"), F.min("broker_time").alias("oldest_unprocessed")))
+    runs = log.groupBy("batch_id").agg(F.min("triggered_at").alias("triggered_at"), F.min("finished_at").alias("finished_at"))
+    waited = F.unix_micros("finished_at") - F.unix_micros("oldest_unprocessed")
+    in_time = F.col("finished_at") <= F.col("triggered_at") + F.make_dt_interval(secs=F.lit(trigger_seconds))
+    return runs.join(read, "batch_id", "left").select(
+        "batch_id", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"), "oldest_unprocessed",
+        "triggered_at", "finished_at", F.floor(waited / 1_000_000).cast("bigint").alias("delay_seconds"),
+        F.coalesce(in_time, F.lit(False)).alias("kept_up"))

@@ -83,6 +83,12 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.resent_messages(read_feed(spark, data_dir))
 
 
+def speed_layer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch, how long its oldest message waited, and whether it kept up with the trigger."""
+    ensure_utc(spark)
+    return msg.batch_lag(spark.read.parquet(f"{data_dir}/speed_batches.parquet"), read_feed(spark, data_dir))
+
+
 def trips_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as a feed JSON message, also written as text lines."""
     ensure_utc(spark)

@@ -1,6 +1,7 @@
 """The speed layer over a feed landed in several files: several micro-batches,
 restart from the checkpoint, and a replayed micro-batch."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -138,3 +139,20 @@ def test_report_from_stored_summaries(spark, landed):
     merged = serving.published_layers(spark, out, f"{out}/speed", "stored")
     assert _rows(merged) == _rows(serving.merged_layers(spark, d).select(*merged.columns))
     assert "trip_records" not in merged._jdf.queryExecution().toString()
+
+
+def test_batch_lag_matches_a_plain_loop(spark):
+    d = data_dir("sf0.001")
+    log = spark.read.parquet(f"{d}/speed_batches.parquet").collect()
+    feed = read_feed(spark, d).select("msg_offset", "broker_time").collect()
+    got = {r["batch_id"]: r for r in speed.speed_layer_lag(spark, d).collect()}
+    assert set(got) == {r["batch_id"] for r in log}
+    for batch_id, row in got.items():
+        runs = [r for r in log if r["batch_id"] == batch_id]
+        spans = {(r["first_offset"], r["last_offset"]) for r in runs if None not in (r["first_offset"], r["last_offset"])}
+        times = {m["msg_offset"]: m["broker_time"] for m in feed if any(a <= m["msg_offset"] <= b for a, b in spans)}
+        started, oldest = min(r["triggered_at"] for r in runs), min(times.values(), default=None)
+        ended = min((r["finished_at"] for r in runs if r["finished_at"]), default=None)
+        delay = (ended - oldest) // dt.timedelta(seconds=1) if ended and oldest else None
+        in_time = ended is not None and ended - started <= dt.timedelta(seconds=5)
+        assert tuple(row) == (batch_id, len(times), oldest, started, ended, delay, in_time)
