@@ -53,6 +53,22 @@ def test_licences_by_canonical_text(spark):
     assert licence_scan.find_licences(docs, known.limit(0)).count() == 0
 
 
+def test_full_licences_and_headers_within_texts(spark):
+    mit, isc = licence_scan.KNOWN_TEXTS[0][1], licence_scan.KNOWN_TEXTS[1][1]
+    files = {f.stem: f.read_text() for f in licence_scan.LICENCE_FILES.glob("*.txt")}
+    bsd = dict(licence_scan.KNOWN_TEXTS[::-1])["BSD-3-Clause"].replace("the copyright holder nor", "Some Body, Inc. nor")
+    header = """# Copyright 2020 Someone
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+import this"""
+    texts = {"MIT": (f"MIT License\n\nCopyright (c) 2020 Someone\n\n{' '.join(mit.split())}", True), "ISC": (f"Prose.\n\n{isc}\n\nMore.", False),
+             "Apache-2.0": (header, False), "BSD-3-Clause": (f"Copyright 2020 Some Body\nAll rights reserved.\n\n{bsd}", True)}
+    rows = [(licence, *case) for licence, case in texts.items()] + [(name, text, True) for name, text in files.items()]
+    docs = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(rows)], "doc_id long, text string")
+    got = {tuple(r) for r in licence_scan.find_licences(docs, licence_scan.known_licences(spark)).collect()}
+    assert got == {(i, licence, whole, 1) for i, (licence, _, whole) in enumerate(rows)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     text = ("+1 (988) 555-2485 988-555-2485 or 4111 1111 1111 1111 4111111111111111 4111111111111112 1980-02-29 02/29/1980 "
             "29/02/1980 70.123.182.155 300.1.1.1 123-45-6789 1.2.3 a.b@example.com")
