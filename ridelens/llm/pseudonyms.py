@@ -8,17 +8,24 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 CARD = (r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-])")
 PHONE = r"(?<![\w.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
+#: Phone numbers in other groupings: with a country code, with a leading 0, or nine digits as 3-2-2-2.
+ABROAD = r"(?<![\w.-])\+[1-9](?:[ ()./-]{0,2}[0-9]){7,14}(?![\w-])"
+NATIONAL = (r"(?<![\w./-])(?:(?![0-9]+(?![0-9 ()./-]))(?:\(0[1-9]|0[1-9])(?:[ ()./-]{0,2}[0-9]){7,10}|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3})"
+            r"(?![\w/-])")
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SOCIAL = r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w-]|\.[0-9])"
 DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-])"
 #: All but the first characters that a number can start with are passed over at once.
-NUMBERS = f"(?=[0-9+(])(?:{PHONE}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD})"
+NUMBERS = f"(?=[0-9+(])(?:{PHONE}|{ABROAD}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD}|{NATIONAL})"
 PERSONAL = f"{EMAIL}|{NUMBERS}"
 
 #: The Gregorian calendar repeats after 400 years, which are 27 * 5411 days.
 FIRST_DAY, DAYS = "1700-01-01", (27, 5411)
 DATE_FORMATS = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{4}/", "yyyy/MM/dd"), (r"^\d{2}\.\d{2}\.", "dd.MM.yyyy"),
-                (r"^\d{2}/\d{2}/", "MM/dd/yyyy")]
+                (r"^\d{2}/(?:0\d|1[0-2])/", "dd/MM/yyyy"), (r"^(?:0\d|1[0-2])/\d{2}/", "MM/dd/yyyy")]
+#: Days after the 12th of their month in 400 years: 9 * 9833, or 18.436875 a month.
+LATE_DAYS = (9, 9833)
 
 
 def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column, kind: str) -> Column:
@@ -69,12 +76,33 @@ def _refilled(found: Column, digits: Column) -> Column:
     return done["text"]
 
 
+def _late_day(day: Column, date: Column, key: Column) -> Column:
+    """A date after the 12th of its month permuted among all such dates.
+
+    So a date written day first never becomes one that also reads as month first.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    rank = day - 12 * ((F.year(date) - F.year(first)) * 12 + F.month(date))
+    pair = permuted(F.floor(rank / LATE_DAYS[1]), rank % LATE_DAYS[1], tuple(map(F.lit, LATE_DAYS)), key, "late day")
+
+    def before(month: Column) -> Column:
+        return F.datediff(F.add_months(first, month), first) - 12 * month
+
+    def dated(place: Column) -> Column:
+        guess = F.floor(place / 18.436875).cast("int")
+        month = F.array_max(F.filter(F.array(guess - 1, guess, guess + 1), lambda m: before(m) <= place))
+        return F.transform(F.array(month), lambda m: F.date_add(F.add_months(first, m), (place - before(m) + 12).cast("int")))[0]
+
+    return F.transform(F.array(pair), lambda p: dated(p["a"] * LATE_DAYS[1] + p["b"]))[0]
+
+
 def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of a match of PERSONAL; numbers and dates that aren't valid stay as they are.
 
     Equal numbers get equal pseudonyms, however they are grouped. Card numbers
     keep a valid check digit; phone numbers their country code and the first digits
-    of area and exchange; social security numbers their area.
+    of area and exchange, or in other countries the first digit after it; social
+    security numbers their area.
     """
     digits = F.regexp_replace(found, "[^0-9]", "")
     n = F.length(digits)
@@ -88,6 +116,10 @@ def pseudonym(found: Column, key: Column) -> Column:
     phone = _refilled(found, F.concat(digits.substr(F.lit(1), n - 10), own.substr(1, 1), moved.substr(1, 2),
                                       own.substr(4, 1), moved.substr(3, 6)))
 
+    lead = F.when(found.startswith("+"), F.regexp_extract(digits, f"^{COUNTRY}0*[0-9]", 0)).otherwise(
+        F.regexp_extract(digits, "^0*[0-9]", 0))
+    abroad = _refilled(found, F.concat(lead, _permuted_digits(digits.substr(F.length(lead) + 1, n - F.length(lead)), key, "abroad")))
+
     group, serial = digits.substr(4, 2).cast("int"), digits.substr(6, 4).cast("int")
     pair = permuted(group - 1, serial - 1, (F.lit(99), F.lit(9999)), key, "social")
     social = F.when((group > 0) & (serial > 0) & ~digits.rlike("^(000|666|9)"), F.concat_ws(
@@ -104,14 +136,19 @@ def pseudonym(found: Column, key: Column) -> Column:
         day = F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         pair = permuted(F.floor(day / DAYS[1]), day % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key, "date")
         new = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["a"] * DAYS[1] + pair["b"]).cast("int"))
+        if layout == "dd/MM/yyyy":
+            new = _late_day(day, F.try_to_timestamp(found, F.lit(layout)).cast("date"), key)
         date = F.when(found.rlike(pattern), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(new, layout))
                       .otherwise(found)).otherwise(date)
 
     email = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", key, F.lit("email"), F.lower(found)), 256), 1, 12),
                      F.regexp_extract(found, "@.*", 0))
-    return (F.when(found.contains("@"), email).when(found.rlike(f"^(?:{PHONE})$"), phone)
+    foreign = found.startswith("+") & ~digits.rlike("^1[0-9]{10}$")
+    return (F.when(found.contains("@"), email).when(foreign, abroad)
+            .when(found.startswith("+") | found.rlike(f"^(?:{PHONE})$"), phone)
             .when(found.rlike(f"^(?:{SOCIAL})$"), social).when(found.rlike(f"^(?:{DATE})$"), date)
-            .when(found.rlike(f"^(?:{ADDRESS})$"), address).otherwise(card))
+            .when(found.rlike(f"^(?:{ADDRESS})$"), address)
+            .when(found.rlike(f"^(?:{CARD})$"), card).otherwise(abroad))
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -71,14 +71,14 @@ import this"""
 
 def test_pseudonyms_keep_formats_and_links(spark):
     text = ("+1 (988) 555-2485 988-555-2485 or 4111 1111 1111 1111 4111111111111111 4111111111111112 1980-02-29 02/29/1980 "
-            "29/02/1980 70.123.182.155 300.1.1.1 123-45-6789 1.2.3 a.b@example.com")
+            "29/02/1980 31/02/1980 70.123.182.155 300.1.1.1 123-45-6789 1.2.3 a.b@example.com")
     docs = spark.createDataFrame([(1, text, 1), (2, None, 1), (None, "", 1), (4, "x 4111-1111-1111-1111", 1)],
                                  "doc_id long, text string, n_replaced int")
     got = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(docs, "key").collect()}
     assert got[2] is None and got[None] == ""
     new, old = re.sub(r"\b(\d{4}) (?=\d{4}\b)", r"\1", got[1]).split(), re.sub(r"\b(\d{4}) (?=\d{4}\b)", r"\1", text).split()
     same = {o for o, n in zip(old, new) if o == n}
-    assert same == {"+1", "or", "4111111111111112", "29/02/1980", "300.1.1.1", "1.2.3"}
+    assert same == {"+1", "or", "4111111111111112", "31/02/1980", "300.1.1.1", "1.2.3"}
     assert [re.sub(r"\d", "9", o) for o in old[:7]] == [re.sub(r"\d", "9", n) for n in new[:7]]
     assert re.sub(r"\D", "", new[1] + new[2]) == re.sub(r"\D", "", new[3])
     assert new[5] == new[6] == re.sub(r"\D", "", got[4])
@@ -86,6 +86,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_phone_numbers_and_dates_of_other_countries(spark):
+    texts = ["+33 1 23 45 67 89", "01 23 45 67 89", "+49 30 12345678", "+49 (0)30 12345678", "030/12345678", "912 34 56 78", "+19885552485",
+             "988-555-2485", "25/12/1980", "0.123456789", "0123456789012"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r["text"] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert [o == n for o, n in zip(texts, new)] == [False] * 9 + [True] * 2
+    assert [re.sub(r"\d", "9", t) for t in texts] == [re.sub(r"\d", "9", t) for t in new]
+    plain = [re.sub(r"\D", "", t) for t in new]
+    assert plain[0][2:] == plain[1][1:] and plain[2][2:] == plain[3][3:] == plain[4][1:] and plain[6][1:] == plain[7]
+    days = spark.sql("SELECT id AS doc_id, date_format(date_add(date'1700-01-01', cast(id * 97 AS int)), 'dd/MM/yyyy') AS text FROM range(1506)")
+    late = pseudonyms.pseudonymise(days.where("left(text, 2) > '12'"), "key")
+    assert late.where("left(text, 2) <= '12' OR n_replaced <> 1").count() == 0
+    assert late.select("text").distinct().count() == late.count()
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(35).select(pseudonyms.permuted(
         F.floor(F.col("id") / 7), F.col("id") % 7, (F.lit(5), F.lit(7)), F.lit("key"), "test").alias("p")).distinct()
