@@ -27,6 +27,9 @@ CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 #: Elements whose start ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                            "h6 header hr main menu nav ol p pre section table ul".split())
+#: Elements within a container's text: lists, tables, quotes and their parts.
+WITHIN_TEXT = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot "
+                        "th thead tr ul".split())
 #: Elements and words in class, id or role that name what isn't the article.
 ASIDE = frozenset("nav aside footer form menu button select dialog head".split())
 ASIDE_WORDS = re.compile(
@@ -44,24 +47,33 @@ class Block(NamedTuple):
 
     path: tuple[str, ...]
     text: str
+    linked: bool  # whether links make up most of it
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks of text in order; markup, comments, scripts and styles are left out."""
     path: list[tuple[str, str]] = []  # element and its step in the path
     parts: list[str] = []
-    last = 0
+    last = n_linked = 0
+    in_link = False
 
     def block() -> Iterator[Block]:
-        text = " ".join(html.unescape("".join(parts)).split())
+        nonlocal n_linked
+        raw = "".join(parts)
+        text = " ".join(html.unescape(raw).split())
+        linked = 2 * n_linked > len(raw.strip())
         parts.clear()
+        n_linked = 0
         if text:
-            yield Block(tuple(step for _, step in path), text)
+            yield Block(tuple(step for _, step in path), text, linked)
 
     for tag in _TAG.finditer(page):
         parts.append(page[last:tag.start()])
+        n_linked += in_link * len(parts[-1].strip())
         last = tag.end()
         name = (tag["name"] or "").lower()
+        if name == "a":
+            in_link = not tag["close"]
         if not name or name in INLINE:
             if name == "br":
                 parts.append(" ")
@@ -101,6 +113,23 @@ def _named(path: tuple[str, ...]) -> int:
     return depth
 
 
+def _containers(paths: list[tuple[str, ...]], linked: np.ndarray) -> list[tuple[str, ...]]:
+    """The container of each path: its parent, or for lists, tables and quotes the block whose text they belong to.
+
+    That block has text of its own beside them; a table that lays out the whole page
+    has none around it. Lists of links may be menus, so they stand for themselves.
+    """
+    def block_around(path: tuple[str, ...]) -> tuple[str, ...]:
+        path = path[:-1]
+        while path and path[-1].partition(" ")[0] in WITHIN_TEXT:
+            path = path[:-1]
+        return path
+
+    own = {*paths, *(path[:-1] for path in paths if path and path[-1].partition(" ")[0] == "p")}
+    return [around if (around := block_around(path)) in own and not links else path[:-1]
+            for path, links in zip(paths, linked)]
+
+
 def main_text(page: str | None, share: float = 0.2) -> str:
     """The page's main text: its content blocks in order, one on each line.
 
@@ -110,8 +139,9 @@ def main_text(page: str | None, share: float = 0.2) -> str:
     them, and fused over the paths of one container, whose highest ratio counts for
     its headings, paragraphs and lists alike. Paths of at least ``share`` of the
     page's highest ratio are content. The container is the element named as the
-    article, if the page has one, or else the parent. Elements named as navigation,
-    adverts, forms, notices or comments never take part.
+    article, if the page has one: all of it is content then. Or else it is the block
+    around a paragraph, list, table or quote. Elements named as navigation, adverts,
+    forms, notices or comments never take part.
     """
     found = list(blocks(page or ""))
     depths = {path: _named(path) for path in {b.path for b in found}}
@@ -128,10 +158,12 @@ def main_text(page: str | None, share: float = 0.2) -> str:
     ratios = (np.bincount(of, lengths) / counts) * (1 + np.bincount(of, marks) / counts)
     smooth = np.convolve(np.pad(ratios[of], 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
     ratios = np.bincount(of, smooth) / counts
-    containers = [path[:depths[path] or -1] for path in paths]
+    linked = 2 * np.bincount(of, [b.linked for b in found]) > counts
+    containers = [path[:depths[path]] if least else around for path, around in zip(paths, _containers(paths, linked))]
     fused: dict[tuple[str, ...], float] = {}
-    for container, ratio in zip(containers, ratios):
-        fused[container] = max(ratio, fused.get(container, 0.0))
+    for path, container, ratio in zip(paths, containers, ratios):
+        for block in {path, container}:  # text right in a block counts for the lists in it too
+            fused[block] = max(ratio, fused.get(block, 0.0))
     scores = np.array([fused[container] for container in containers])
     keep = scores >= share * scores.max()
     return "\n".join(b.text for b, k in zip(found, of) if keep[k])

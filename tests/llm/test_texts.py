@@ -110,3 +110,18 @@ def test_main_text_of_pages(spark):
     frame = spark.createDataFrame([(i, p, 1) for i, p in enumerate(pages)], "page_id long, html string, text int")
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()}
     assert got == dict(enumerate(want))
+
+
+def test_lists_tables_and_quotes_stay_in_unnamed_articles():
+    long = "A sentence, with words. " * 17
+    parts = [f"<ul>{'<li>Short item' * 8}</ul>", f"<table>{'<tr><td>cell<td><p>12</p>' * 8}</table>", "<blockquote><p>Quote</p></blockquote>",
+             "<ol><li><ul><li>inner</ul></ol>"]
+    menu = f"<ul>{'<li><a href=x>Home</a>' * 8}</ul>"
+    for start, end in (("<p>", "</p>"), ("", "<br>")):
+        for part in parts:
+            page = f"<body>{menu}<div>{start}{long}{end}{part}{start}{long}{end}</div></body>"
+            words = html_text.main_text(page).split()
+            inner = [w for b in html_text.blocks(part) for w in b.text.split()]
+            assert words == [*long.split(), *inner, *long.split()]
+    layout = f"<table><tr><td class=a><p>{long}</p><td class=b>{'<p>Imprint</p>' * 8}</table>"
+    assert html_text.main_text(layout) == long.strip()
