@@ -17,6 +17,8 @@ FILTER_BITS = 23
 BLOCK_CHARS = 1 << 20
 #: What a replaced, added or missing word costs an alignment; an equal one adds 1.
 COST = 1
+#: So many words in a row copied from an item are a copy, however long the item is.
+STRETCH = 13
 
 
 def _words(text: str | None) -> list[str]:
@@ -68,11 +70,12 @@ def make_screen(grams: DataFrame, edited: float) -> Screen | None:
 
     An item of w words has w - 2 runs of three words, and each edited word spoils
     at most three. So a copy with a share of at most ``edited`` keeps at least
-    w - 2 - 3 * edited * w of them, whatever was edited.
+    w - 2 - 3 * edited * w of them, whatever was edited. A copied stretch keeps all
+    its own.
     """
     n_words = F.size("words")
     bounds = grams.where(n_words >= GRAM).agg(
-        F.min(n_words - GRAM + 1 - GRAM * F.floor(n_words * edited)).alias("least"), F.max(n_words).alias("most")).head()
+        F.min(F.least(n_words - GRAM + 1 - GRAM * F.floor(n_words * edited), F.lit(STRETCH - GRAM + 1))).alias("least"), F.max(n_words).alias("most")).head()
     if bounds["most"] is None:
         return None
     place = F.shiftrightunsigned(F.col("gram"), 64 - FILTER_BITS) + 1  # bitmaps count from 1
@@ -105,9 +108,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def longest_run(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+    """The most words in a row that an item and a passage share, and the word after them in the passage."""
+    row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
+    for word in item:
+        row[1:] = np.where(passage == word, row[:-1] + 1, 0)
+        top = int(row.argmax())
+        if row[top] > best:
+            best, end = int(row[top]), top
+    return best, end
+
+
 def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 item_id_col: str = "item_id", item_text_col: str = "text", edited: float = 0.2) -> DataFrame:
-    """Find benchmark items in texts, verbatim or with up to a share ``edited`` of their words changed.
+    """Find benchmark items in texts, verbatim or with up to a share ``edited`` of their words changed, or in part.
+
+    A part counts from ``STRETCH`` words in a row.
 
     Returns one row per row id and item found: ``doc_id`` (the id), ``item_id``,
     ``score`` (the best alignment's score by the item's number of words; 1 for a
@@ -119,7 +135,8 @@ def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
 
     One pass over the texts counts the benchmark's n-grams and keeps passages with
     enough of them. The rarest n-grams of each item are its seeds: as many as
-    edits can spoil, and one more, so a copy always holds one.
+    edits can spoil, and one more, so a copy always holds one. The rarest of each
+    stretch are seeds too.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "decontamination")
     key = docs.schema[id_col].dataType.simpleString()
@@ -175,11 +192,17 @@ def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     counts = seen.where("n is not null").select(F.col("grams")[0].alias("gram"), "n")
     counts = counts.groupBy("gram").agg(F.sum("n").alias("n"))
     # An item's n-grams that no text holds are its rarest: they take up places among the seeds and find nothing.
-    ranked = (grams.select("key", F.size("words").alias("n_words"), F.explode(F.array_distinct("grams")).alias("gram"))
-              .join(counts, "gram", "left").select("key", "n_words", F.struct(F.coalesce("n", F.lit(0)), "gram").alias("seed"))
-              .groupBy("key", "n_words").agg(F.array_sort(F.collect_list("seed")).alias("seeds")))
+    ranked = (grams.select("key", F.size("words").alias("n_words"), F.posexplode("grams").alias("at", "gram"))
+              .join(counts, "gram", "left").groupBy("key", "n_words").agg(F.array_sort(F.collect_set(
+                  F.struct("at", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram").alias("seed")))).alias("places"))
+              .select("key", "n_words", F.col("places.seed").alias("seeds")))
     n_seeds = (GRAM * F.floor(F.col("n_words") * edited) + 1).cast("int")
-    seeds = (ranked.select("key", F.explode(F.slice("seeds", F.lit(1), n_seeds)).alias("seed"))
+    width = STRETCH - GRAM + 1
+    of_stretches = F.when(F.size("seeds") >= width, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("seeds") - width + 1, F.lit(1))),
+        lambda k: F.array_min(F.slice("seeds", k, width)))).otherwise(F.slice("seeds", 1, 0))
+    rarest = F.slice(F.array_sort(F.array_distinct("seeds")), F.lit(1), n_seeds)
+    seeds = (ranked.select("key", F.explode(F.array_union(rarest, of_stretches)).alias("seed"))
              .select("key", F.col("seed.gram").alias("gram")))
 
     passages = seen.where("n is null").select("id", "start", "words", F.xxhash64("id", "start", "words").alias("passage"))
@@ -187,22 +210,33 @@ def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
              .select(F.xxhash64("id", "start", "words").alias("passage"), F.explode("grams").alias("gram"))
              .join(seeds, "gram").select("passage", "key").distinct())
 
+    # A replaced word costs the 1 it would have added and COST besides.
+    enough = 1 - (1 + COST) * edited - 1e-9
+
     def score(batches):
         for batch in batches:
             starts, passages_, items_ = (batch.column(k) for k in (1, 2, 4))
-            found = [align(np.asarray(items_[k].values), np.asarray(passages_[k].values)) for k in range(batch.num_rows)]
+            rows, scores, ends = [], [], []
+            for k in range(batch.num_rows):
+                item, passage = np.asarray(items_[k].values), np.asarray(passages_[k].values)
+                best, end = align(item, passage)
+                if best < enough * len(item):
+                    best, end = longest_run(item, passage) if best >= STRETCH else (0, 0)
+                    if best < STRETCH:
+                        continue
+                rows.append(k)
+                scores.append(best / len(item))
+                ends.append(starts[k].as_py() + end)
+            at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(3),
-                 pa.array([best / len(items_[k]) for k, (best, _) in enumerate(found)], pa.float64()),
-                 pa.array([starts[k].as_py() + end for k, (_, end) in enumerate(found)], pa.int64())],
+                [batch.column(0).take(at), batch.column(3).take(at), pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
                 ["doc_id", "item_id", "score", "ends_at"])
 
     item_type = grams.schema["item"].dataType.simpleString()
     aligned = (pairs.join(passages, "passage").join(grams.select("key", "item", F.col("words").alias("item_words")), "key")
                .select("id", "start", "words", "item", "item_words")
                .mapInArrow(score, f"doc_id {key}, item_id {item_type}, score double, ends_at bigint"))
-    # A replaced word costs the 1 it would have added and COST besides.
-    return (aligned.where(F.col("score") >= 1 - (1 + COST) * edited - 1e-9)
+    return (aligned
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "ends_at")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.ends_at"))
 

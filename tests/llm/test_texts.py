@@ -85,6 +85,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.find_copies(frame.limit(0), benchmark).count() == 0
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    item = [f"w{i}" for i in range(60)]
+    parts = [item[k:k + 13] for k in range(48)] + [item[:12], item[5:35]]
+    docs = [(i, " ".join(["x"] * 30 + part + ["y"] * 30)) for i, part in enumerate(parts)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.find_copies(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"]: r["ends_at"] for r in found.collect()} == {i: 30 + len(part) for i, part in enumerate(parts) if i != 48}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(4)
     for _ in range(50):
