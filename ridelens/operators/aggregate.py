@@ -32,15 +32,20 @@ def _truncate_whole(units_sum, scale: int):
 
 
 def raw_summary(kept: DataFrame, profile: Profile = UNIFIED,
-                keys=ROUTE_KEYS) -> DataFrame:
+                keys=ROUTE_KEYS, copies: str | None = None) -> DataFrame:
     """Per route: ``<m>_count`` and the exact integer total ``_units_<m>``.
 
-    A total beyond 64 bits, as bad trip times can give, is NULL for its route."""
+    A row counts once, or as often as its column ``copies`` says, which can be
+    negative.  A total beyond 64 bits, as bad trip times can give, is NULL for its route."""
     units = measure_units(kept)
     aggs = []
     for m in MEASURES:
         v = units[m]
         count = F.count(F.lit(1)) if profile.count_all_rows else F.count(v)
+        if copies:
+            n = F.col(copies)
+            count = F.coalesce(F.sum(n if profile.count_all_rows else F.when(v.isNotNull(), n)), F.lit(0))
+            v = F.try_multiply(v, n)
         aggs += [count.alias(f"{m}_count"), F.try_sum(v).alias(f"_units_{m}")]
     return kept.groupBy(*keys).agg(*aggs)
 
@@ -68,9 +73,9 @@ def publish_units(raw: DataFrame, profile: Profile = UNIFIED, keys=ROUTE_KEYS) -
     return raw.select(*front, *keys, *cols)
 
 
-def route_hourly(kept: DataFrame, profile: Profile = UNIFIED) -> DataFrame:
+def route_hourly(kept: DataFrame, profile: Profile = UNIFIED, copies: str | None = None) -> DataFrame:
     """The route-hour view of kept trips under a profile."""
-    return publish_units(raw_summary(kept, profile), profile)
+    return publish_units(raw_summary(kept, profile, copies=copies), profile)
 
 
 def view_to_units(view: DataFrame, extra=()) -> DataFrame:

@@ -29,8 +29,12 @@ QUALITY_CHECKS = [
 ]
 
 
-def trip_quality_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Rows failing each data check, with the total row count."""
+#: A trip that fails one of these can't be filed under a route; the other checks only warn.
+UNUSABLE_CHECKS = ["null_licence", "null_pickup_time", "unmatched_pickup_zone", "unmatched_dropoff_zone"]
+
+
+def _checked(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, dict]:
+    """The trips with what the checks need, and each check's condition for failing."""
     ids = sized_broadcast(named_zone_ids(zones))
     pu = ids.select(F.col("zone_id").alias("_pu_ok"))
     do = ids.select(F.col("zone_id").alias("_do_ok"))
@@ -41,7 +45,7 @@ def trip_quality_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
     any_part_null = F.lit(False)
     for p in REVENUE_PARTS:
         any_part_null = any_part_null | F.col(p).isNull()
-    conditions = {
+    return t, {
         "null_licence": lic.isNull(),
         "unknown_licence": lic.isNotNull() & ~lic.isin(codes),
         "null_pickup_time": pick.isNull(),
@@ -54,12 +58,32 @@ def trip_quality_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "negative_fare": F.col("base_passenger_fare") < 0,
         "zero_trip_time": F.col("trip_time") == 0,
     }
+
+
+def trip_quality_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rows failing each data check, with the total row count."""
+    t, conditions = _checked(trips, zones)
     counts = t.agg(F.count(F.lit(1)).alias("total"),
                    *[F.count(F.when(conditions[c], 1)).alias(c) for c in QUALITY_CHECKS])
     return (counts.unpivot("total", QUALITY_CHECKS, "check_name", "failing")
             .select("check_name", "failing", "total"))
 
 
+def clean_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each trip once, with its number of rows, whether it is usable, and the checks it fails.
+
+    Rows are the same trip when all 24 columns are equal, NULL equal to NULL.
+    ``failed_checks`` lists names in the order of QUALITY_CHECKS, joined by commas.
+    """
+    once = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    t, conditions = _checked(once, zones)
+    usable = F.lit(True)
+    for c in UNUSABLE_CHECKS:
+        usable = usable & ~conditions[c]
+    failed = F.concat_ws(",", *[F.when(conditions[c], c) for c in QUALITY_CHECKS])
+    return t.select(*TRIP_COLUMNS, "copies", usable.alias("usable"), failed.alias("failed_checks"))
+
+
 def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip zone ids that match no named zone, per role, with trip counts."""
     roles = F.explode(F.array(

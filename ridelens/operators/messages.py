@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ..functions.measures import known_carrier, revenue_cents, route_key
+from ..functions.measures import known_carrier, route_key
 from ..functions.parsing import iso_timestamp, strict_bigint, strict_double, typed_field
 from ..rules import NULL_TEXT
 from ..schemas import COUNTER_COLUMNS, REVENUE_PARTS, TRIP_COLUMNS, TRIP_FIELDS, struct_of
@@ -19,6 +19,10 @@ from .dimensions import zone_map
 
 _END = "_end"
 _DECODE_SCHEMA = ArrayType(struct_of([(n, "string") for n in TRIP_COLUMNS] + [(_END, "string")]))
+# A number that is a member's value.  Each match starts where the last one ended and skips
+# whole strings, so digits within a text don't count; it ends at a nested object or list.
+_NUMBER = (r'\G((?:\A\s*+\{)?(?:[^"0-9\[{\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])')
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 FEED_META = ["msg_offset", "broker_time"]
 
@@ -30,7 +34,9 @@ def with_parsed(feed: DataFrame) -> DataFrame:
     The parser stops at the end of the first JSON value, whatever follows.  So
     the message is parsed as the first of two array elements: only if it is one
     whole object does the marker come second and last."""
-    j = F.from_json(F.concat(F.lit("["), "value", F.lit(f',{{"{_END}":"1"}}]')), _DECODE_SCHEMA, _STRICT)
+    # The parser would write numbers anew, 1.50 as 1.5; as strings they keep their own text.
+    value = F.when(F.col("value").rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace("value", _NUMBER, '$1"$2"')).otherwise(F.col("value"))
+    j = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), _DECODE_SCHEMA, _STRICT)
     # Exploding a one-element array makes the parsed struct a generated
     # column: filters on it stay above the parse instead of being pushed down
     # with the parse inlined into each condition, so every message is parsed
@@ -107,8 +113,8 @@ def compat_increments(admitted: DataFrame, zones: DataFrame, keep=("msg_offset",
                     F.coalesce(F.col("_pu_name"), null_text),
                     F.coalesce(F.col("_do_name"), null_text), hour)
 
-    def trunc_dollars(cents_col):
-        return ((cents_col - cents_col % 100) / 100).cast("bigint")
+    # Whole numbers of millionths keep the sum of the parts exact.
+    price = sum(F.expr(f"CASE WHEN abs({p}) < 1e12D THEN bigint(round({p} * 1e6D)) ELSE 0 END") for p in REVENUE_PARTS)
 
     def whole(c):
         return F.coalesce(strict_double(c).try_cast("bigint"), F.lit(0))
@@ -124,11 +130,11 @@ def compat_increments(admitted: DataFrame, zones: DataFrame, keep=("msg_offset",
     values = {
         "congestion_surcharge_count": one, "total_congestion_surcharge": F.col("_cs"),
         "tolls_count": one, "total_tolls": F.col("_tolls"),
-        "revenue_count": one, "total_revenue": trunc_dollars(revenue_cents(null_as_zero=True)),
+        "revenue_count": one, "total_revenue": F.expr("_price DIV 1000000"),
         "trip_time_count": one, "total_trip_time": F.col("_tt"),
         "wait_time_count": one, "total_wait_time": F.col("_wait"),
     }
-    return parts.select(*keep, "hourly_route", *[values[c].alias(c) for c in COUNTER_COLUMNS])
+    return parts.withColumn("_price", price).select(*keep, "hourly_route", *[values[c].alias(c) for c in COUNTER_COLUMNS])
 
 
 def compat_summary(increments: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as an
+from ..operators import fleet
 from ..operators.enrich import kept_trips
-from ..session import ensure_utc
+from ..session import ensure_utc, new_run_dir
 from ..sources.tables import read_trips, read_zones
 from .sql_common import (
     CARRIER_SQL,
@@ -286,3 +287,23 @@ def layer_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import read_feed
     ensure_utc(spark)
     return an.layer_time_coverage(read_trips(spark, data_dir), typed_messages(read_feed(spark, data_dir)))
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and day, the most trips under way at one moment and when that was first reached, for fleet sizing."""
+    folder = new_run_dir(spark, "trips_in_progress")
+    fleet.changes(_trips(spark, data_dir)).write.parquet(folder)
+    return fleet.peak_in_progress(spark.read.parquet(folder))
+
+
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM trip_records WHERE hvfhs_license_num IS NOT NULL AND dropoff_datetime > pickup_datetime),
+trips AS (SELECT {CARRIER_SQL} AS carrier, pickup_datetime AT TIME ZONE 'UTC' AS began, dropoff_datetime AT TIME ZONE 'UTC' AS ended FROM t),
+moments AS (SELECT carrier, began AS moment FROM trips UNION
+            SELECT carrier, unnest(range(date_trunc('day', began) + INTERVAL 1 DAY, ended, INTERVAL 1 DAY)) FROM trips
+            WHERE CAST(began AS DATE) < CAST(ended AS DATE)),
+under_way AS (SELECT m.carrier, m.moment, COUNT(*) AS n FROM moments m JOIN trips t
+              ON t.carrier = m.carrier AND t.began <= m.moment AND m.moment < t.ended GROUP BY 1, 2)
+SELECT carrier, CAST(moment AS DATE) AS service_date, MAX(n) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM under_way GROUP BY 1, 2
+"""

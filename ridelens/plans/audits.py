@@ -7,8 +7,8 @@ from ..operators import audits as au
 from ..operators import dimensions as dims
 from ..session import ensure_utc
 from ..sources.tables import read_cells, read_requests, read_trips, read_zones
-from ..sinks.tables import publish_keyed
-from ..session import new_run_dir, unique_name
+from ..sinks.tables import point_table, publish_keyed, write_version
+from ..session import new_run_dir
 from ..schemas import TRIP_COLUMNS
 from .sql_common import REVENUE_DEC_SQL
 
@@ -48,6 +48,40 @@ UNPIVOT (failing FOR check_name IN (null_licence, unknown_licence, null_pickup_t
 """
 
 
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip once; usable ones are stored as the clean trip table, the others in quarantine with their failed checks."""
+    ensure_utc(spark)
+    checked = au.clean_trips(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    path = write_version(checked, new_run_dir(spark, "clean_trips"), "clean_trips", partition_by=["usable"])
+    schema = checked.drop("usable").schema
+    point_table(spark, "clean_trips", f"{path}/usable=true", schema=schema)
+    point_table(spark, "unusable_trips", f"{path}/usable=false", schema=schema)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
+_FAILED_SQL = {
+    "null_licence": "hvfhs_license_num IS NULL",
+    "unknown_licence": "hvfhs_license_num NOT IN ('HV0002','HV0003','HV0004','HV0005')",
+    "null_pickup_time": "pickup_datetime IS NULL",
+    "pickup_outside_2022": "year(pickup_datetime AT TIME ZONE 'UTC') <> 2022",
+    "unmatched_pickup_zone": f"pulocationid IS NULL OR pulocationid NOT IN ({_NAMED_IDS_SQL})",
+    "unmatched_dropoff_zone": f"dolocationid IS NULL OR dolocationid NOT IN ({_NAMED_IDS_SQL})",
+    "negative_wait": "request_datetime > pickup_datetime",
+    "dropoff_before_pickup": "dropoff_datetime < pickup_datetime",
+    "null_revenue_part": f"{REVENUE_DEC_SQL} IS NULL",
+    "negative_fare": "base_passenger_fare < 0",
+    "zero_trip_time": "trip_time = 0",
+}
+
+CLEAN_TRIPS_SQL = f"""
+SELECT {", ".join(TRIP_COLUMNS)}, copies,
+       hvfhs_license_num IS NOT NULL AND pickup_datetime IS NOT NULL
+       AND coalesce(pulocationid IN ({_NAMED_IDS_SQL}), false) AND coalesce(dolocationid IN ({_NAMED_IDS_SQL}), false) AS usable,
+       concat_ws(',', {", ".join(f"CASE WHEN {c} THEN '{name}' END" for name, c in _FAILED_SQL.items())}) AS failed_checks
+FROM (SELECT {", ".join(TRIP_COLUMNS)}, COUNT(*) AS copies FROM trip_records GROUP BY ALL) t
+"""
+
+
 def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip zone ids matching no named zone, per role."""
     return au.unmatched_zone_ids(read_trips(spark, data_dir), read_zones(spark, data_dir))
@@ -185,7 +219,9 @@ WHERE rank <= 20
 def publish_lookup_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the licence map and the one-name-per-id zone map, keyed by code."""
     maps = dims.lookup_maps(spark, read_zones(spark, data_dir))
-    return publish_keyed(maps, unique_name("lookup_maps"), new_run_dir(spark, "lookup_maps"), ["kind", "code"])
+    published = publish_keyed(maps, "lookup_maps", new_run_dir(spark, "lookup_maps"), ["kind", "code"])
+    # Keys published earlier, and absent from this lookup, stay in the table but aren't this run's.
+    return published.join(maps.select("kind", "code"), ["kind", "code"], "left_semi")
 
 
 PUBLISH_LOOKUP_MAPS_SQL = """

@@ -145,17 +145,17 @@ def _rounded_sql(m: str) -> str:
 
 
 _AVG_NAMES = ["avg_congestion_surcharge", "avg_tolls", "avg_price", "avg_trip_time_min", "avg_wait_time_min"]
-_ROUNDED_COLS_SQL = ", ".join(f"{_rounded_sql(m)} AS {a}" for m, a in zip(_MEASURES, _AVG_NAMES))
+ROUNDED_COLS_SQL = ", ".join(f"{_rounded_sql(m)} AS {a}" for m, a in zip(_MEASURES, _AVG_NAMES))
 
 ROUTE_REPORT_SQL = f"""
-SELECT r.request_id, r.carrier, r.pickup_location, r.dropoff_location, r.hour, {_ROUNDED_COLS_SQL}
+SELECT r.request_id, r.carrier, r.pickup_location, r.dropoff_location, r.hour, {ROUNDED_COLS_SQL}
 FROM route_requests r LEFT JOIN ({MERGE_LAYERS_SQL}) m
   ON r.carrier = m.carrier AND r.pickup_location = m.pickup_zone AND r.dropoff_location = m.dropoff_zone
  AND r.hour = CAST(m.hour_in_day AS VARCHAR)
 """
 
 ALL_ROUTES_REPORT_SQL = f"""
-SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, {_ROUNDED_COLS_SQL} FROM ({MERGE_LAYERS_SQL}) m
+SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, {ROUNDED_COLS_SQL} FROM ({MERGE_LAYERS_SQL}) m
 """
 
 _LABELS = [("Congestion Surcharge", "avg_congestion_surcharge"), ("Tolls", "avg_tolls"), ("Price", "avg_price"),
@@ -270,7 +270,7 @@ def _monthly_sql() -> str:
 SELECT carrier, pickup_zone, dropoff_zone, hour_in_day,
        CAST(date_trunc('month', pickup_datetime AT TIME ZONE 'UTC') AS DATE) AS pickup_month, {VIEW_MEASURES_SQL}
 FROM ({kept_sql(_ALL_TRIPS_SQL)}) k GROUP BY 1, 2, 3, 4, 5"""
-    return f"SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, pickup_month, {_ROUNDED_COLS_SQL} FROM ({view}) v"
+    return f"SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, pickup_month, {ROUNDED_COLS_SQL} FROM ({view}) v"
 
 
 ROUTE_MONTHLY_REPORT_SQL = _monthly_sql()

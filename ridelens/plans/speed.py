@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregate as agg
 from ..operators import messages as msg
+from ..operators import repair
 from ..schemas import COUNTER_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
 from ..session import ensure_utc, new_run_dir, unique_name
-from ..sinks.tables import recreate_table
+from ..sinks.tables import overwrite_table, recreate_table
 from ..sources.tables import read_feed, read_trips, read_zones
 from ..streaming import speed_layer as sl
 from ..streaming.keyed_table import KeyedSummaryTable
@@ -89,6 +90,14 @@ def speed_layer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.batch_lag(spark.read.parquet(f"{data_dir}/speed_batches.parquet"), read_feed(spark, data_dir))
 
 
+def repair_speed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the trips that the logged micro-batches counted never or more than once, and what corrects its totals."""
+    ensure_utc(spark)
+    log = spark.read.parquet(f"{data_dir}/speed_batches.parquet")
+    found = repair.corrections(log, read_feed(spark, data_dir), read_zones(spark, data_dir))
+    return overwrite_table(found, "speed_corrections", new_run_dir(spark, "speed_corrections"))
+
+
 def trips_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as a feed JSON message, also written as text lines."""
     ensure_utc(spark)
@@ -198,20 +207,25 @@ def reset_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     name = unique_name("speed_summary")
     root = new_run_dir(spark, "speed_reset")
-    table = run_speed_layer(spark, data_dir, root=f"{root}/run1")
-    from ..sinks.tables import overwrite_table
-    overwrite_table(sl.with_route_key(table.compact(spark)), name, root)
-    empty, _next_run = reset_speed_layer(spark, name, root)
-    return empty
+    zones, feed = read_zones(spark, data_dir), feed_stream(spark, data_dir)
+    run = sl.start_next_run(spark, feed, zones, root, available_now=True)
+    _await(run)
+    overwrite_table(sl.with_route_key(run.table.compact(spark)), name, root)
+    cut_offset = read_feed(spark, data_dir).agg(F.max("msg_offset")).first()[0]
+    return reset_speed_layer(spark, name, root, cut_offset)
 
 
-def reset_speed_layer(spark: SparkSession, table: str, root: str):
-    """Drop and declare the published speed summary again, empty, and give
-    the next speed run fresh sink and checkpoint folders, so no offsets or
-    totals from before the reset are read again."""
+def reset_speed_layer(spark: SparkSession, table: str, root: str, cut_offset: int | None = None) -> DataFrame:
+    """Drop the published speed summary and the micro-batches behind it, and declare it again, empty.
+
+    The next run under ``root`` finds fresh sink and checkpoint folders, and counts only
+    messages after ``cut_offset``, up to which the batch layer has taken over.  Files
+    that another process has written stay, but are no longer read."""
+    KeyedSummaryTable(sl.current_generation(spark, root).sink, [], sl.VIEW_SCHEMA).purge(spark)
     schema = struct_of([("hourly_route", "string")] + sl.VIEW_FIELDS)
     empty = recreate_table(spark, table, schema, root, purge=True)
-    return empty, sl.next_generation(root)
+    sl.next_generation(spark, root, cut_offset)
+    return empty
 
 
 def layer_handover(spark: SparkSession, data_dir: str, cut_offset: int | None = None) -> DataFrame:
@@ -275,7 +289,7 @@ FROM trip_messages WHERE NOT {_DECODABLE_SQL}
 """
 
 _ZONE_MAP_SQL = "SELECT locationid, MAX(zone) AS zone FROM zone_lookup WHERE zone IS NOT NULL GROUP BY 1"
-_DEC = "CAST({} AS DECIMAL(18,2))"
+_DEC = "CAST({} AS DECIMAL(24,6))"
 
 TRIP_INCREMENTS_SQL = f"""
 WITH p AS (
@@ -312,6 +326,9 @@ SPEED_SUMMARY_COMPAT_SQL = (
     + ", ".join(f"CAST(SUM({c}) AS BIGINT) AS {c}" for c in COUNTER_COLUMNS)
     + f" FROM ({TRIP_INCREMENTS_SQL}) i GROUP BY 1")
 
+#: Typed feed trips with the time each was received.
+TYPED_FEED_SQL = "SELECT broker_time, " + ", ".join(n for n, _ in TRIP_FIELDS) + f" FROM ({TYPE_MESSAGES_SQL}) tm"
+
 _TYPED_TRIPS_SQL = "(SELECT " + ", ".join(n for n, _ in TRIP_FIELDS) + f" FROM ({TYPE_MESSAGES_SQL}) tm)"
 
 SPEED_LAYER_SUMMARY_SQL = route_view_sql(kept_sql(_TYPED_TRIPS_SQL))
@@ -323,6 +340,23 @@ FROM ({SPEED_LAYER_SUMMARY_SQL}) v
 
 RESET_SPEED_SUMMARY_SQL = f"SELECT * FROM ({PUBLISH_SPEED_SUMMARY_SQL}) s WHERE false"
 
+_REPAIRED = {"congestion_surcharge": "CAST(congestion_surcharge AS DECIMAL(18,2))", "tolls": "CAST(tolls AS DECIMAL(18,2))",
+             "revenue": "revenue_dec", "trip_time": "trip_time", "wait_time": "wait_time"}
+
+REPAIR_SPEED_TOTALS_SQL = f"""
+WITH times AS (
+  SELECT m.msg_offset, COUNT(b.batch_id) AS n FROM trip_messages m LEFT JOIN speed_batches b
+    ON m.msg_offset BETWEEN b.first_offset AND b.last_offset AND b.finished_at IS NOT NULL
+  WHERE m.msg_offset <= (SELECT MAX(last_offset) FROM speed_batches) GROUP BY 1),
+k AS ({kept_sql(f"(SELECT t.*, 1 - n AS copies FROM ({TYPE_MESSAGES_SQL}) t JOIN times USING (msg_offset) WHERE n <> 1)")})
+SELECT carrier, pickup_zone, dropoff_zone, hour_in_day, COUNT(*) FILTER (WHERE copies = 1) AS missed,
+       COALESCE(SUM(-copies) FILTER (WHERE copies < 0), 0)::BIGINT AS surplus,
+       {", ".join(f"COALESCE(SUM(copies) FILTER (WHERE {v} IS NOT NULL), 0)::BIGINT AS {m}_count, "
+                  f"COALESCE(SUM(copies * {v}), 0)::{'BIGINT' if m == 'trip_time' else 'DOUBLE'} AS total_{m}"
+                  for m, v in _REPAIRED.items())}
+FROM k GROUP BY 1, 2, 3, 4
+"""
+
 _ALL_TRIPS_SQL = ("(SELECT " + ", ".join(n for n, _ in TRIP_FIELDS) + " FROM trip_records UNION ALL "
                   + _TYPED_TRIPS_SQL[1:-1] + ")")
 

@@ -1,12 +1,13 @@
 """Catalog tables written as immutable versions.
 
 Every write goes to a new version folder under the table's root, and the
-catalog table is then pointed at it.  Readers therefore see either the old or
-the new contents, never a half-written table; a rerun writes another version
-instead of deleting files; and a keyed upsert can read the current version
-while writing the next.
+catalog table, which is a managed one, is then pointed at it.  Readers therefore
+see either the old or the new contents, never a half-written table; a rerun writes
+another version instead of deleting files; and a keyed upsert can read the current
+version while writing the next.
 """
 
+import logging
 import time
 import uuid
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Folders written by this process; only these may be purged by a reset.
 _CREATED_PATHS: set[str] = set()
 
+log = logging.getLogger(__name__)
+
 
 def _version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
@@ -24,13 +27,10 @@ def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
     """Register ``name`` over ``path``, or repoint it there in one catalog step.
     With a ``schema`` the table is declared with it, so a location that holds
     no files yet reads as an empty table."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    elif schema is not None:
-        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, source=fmt, schema=schema or spark.read.format(fmt).load(path).schema)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def folders(spark: SparkSession, path: str, finished: bool = True) -> list[str]:
@@ -118,26 +118,34 @@ def recreate_table(spark: SparkSession, name: str, schema, root: str,
     longer referenced.
     """
     if spark.catalog.tableExists(name):
-        old = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        old = [r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
                if r["col_name"] == "Location"]
+        # Dropping a managed table deletes what it points to: nothing, unless a purge does so here.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_version_path(root, name)}'")
         spark.sql(f"DROP TABLE {name}")
         if purge and old:
-            _purge_if_created(spark, old[0]["data_type"])
+            purge_created(spark, old[0])
     empty = spark.createDataFrame([], schema)
     path = write_version(empty, root, name, fmt)
     point_table(spark, name, path, fmt)
     return spark.table(name)
 
 
-def _purge_if_created(spark: SparkSession, location: str) -> None:
-    norm = location.replace("file:", "")
-    for p in list(_CREATED_PATHS):
-        if p.replace("file:", "") == norm:
-            jvm = spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(location)
-            fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-            fs.delete(hpath, True)
-            _CREATED_PATHS.discard(p)
+def note_created(path: str) -> None:
+    """Remember a folder that this process has written, so that it may be purged."""
+    _CREATED_PATHS.add(path)
+
+
+def _plain(path: str) -> str:
+    return path.replace("file:", "").replace("///", "/").rstrip("/") + "/"
+
+
+def purge_created(spark: SparkSession, root: str) -> None:
+    """Delete the folders at and under ``root`` that this process has written; all others stay."""
+    for path in [p for p in _CREATED_PATHS if _plain(p).startswith(_plain(root))]:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        _CREATED_PATHS.discard(path)
 
 
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
@@ -153,6 +161,15 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
 
 
+def log_description(spark: SparkSession, name: str) -> str:
+    """Describe a table that has just been loaded, in the log: its format and its columns with their types."""
+    rows = {r["col_name"]: r["data_type"] for r in describe_table(spark, name).collect()}
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.table(name).schema)
+    text = f"{name} ({rows.get('Provider')}, {rows.get('Type', '').lower()}): {columns}"
+    log.info("loaded %s", text)
+    return text
+
+
 def register_views(**dfs: DataFrame) -> None:
     """Expose DataFrames to ad hoc SQL under the given names."""
     for name, df in dfs.items():

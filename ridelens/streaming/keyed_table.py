@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..sinks.tables import folders
+from ..sinks.tables import folders, note_created, purge_created
 
 
 #: Updates are kept in folders of so many micro-batches, so that readers list only the newest ones.
@@ -57,6 +57,7 @@ class KeyedSummaryTable:
         # a few files instead of one per state partition.
         (batch.select(*self.schema.fieldNames()).repartition(self.files_per_batch, *self.keys)
          .write.mode("overwrite").parquet(self._batch_path(batch_id)))
+        note_created(self._batch_path(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession)
 
@@ -108,4 +109,9 @@ class KeyedSummaryTable:
             current = self.read(spark).select(*self.schema.fieldNames())
             (current.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
              .write.mode("overwrite").parquet(f"{self.base_path}/upto={done[-1]}"))
+            note_created(f"{self.base_path}/upto={done[-1]}")
         return self.read(spark)
+
+    def purge(self, spark: SparkSession) -> None:
+        """Delete the micro-batches and bases that this process has written."""
+        purge_created(spark, self.root)

@@ -19,10 +19,12 @@ from ..operators import messages as msg
 from ..operators.enrich import kept_trips
 from ..rules import UNIFIED
 from ..schemas import COUNTER_COLUMNS, FEED_SCHEMA, ROUTE_KEYS, struct_of
-from ..session import ensure_utc
+from ..session import ensure_utc, unique_name
+from ..sinks.tables import folders, read_newest, write_version
 from .keyed_table import KeyedSummaryTable
 
 TRIGGER_SECONDS = 5
+_GENERATIONS = "speed_generations"
 
 VIEW_FIELDS = ([("carrier", "string"), ("pickup_zone", "string"), ("dropoff_zone", "string"),
                 ("hour_in_day", "bigint")]
@@ -72,17 +74,25 @@ def compat_speed_summary(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 @dataclass
 class SpeedLocations:
-    """Sink and checkpoint folders of one generation of the speed layer."""
+    """Sink and checkpoint folders of the speed layer since its last reset, and the last offset it leaves out."""
     sink: str
     checkpoint: str
+    cut_offset: int | None = None
 
 
-def next_generation(root: str) -> SpeedLocations:
-    """Fresh sink and checkpoint folders for a speed layer started after a
-    batch rebuild: it counts only messages it reads from then on."""
-    import uuid
-    g = f"{root.rstrip('/')}/generation-{uuid.uuid4().hex[:12]}"
-    return SpeedLocations(f"{g}/summary", f"{g}/checkpoint")
+def current_generation(spark: SparkSession, root: str) -> SpeedLocations:
+    """Where the speed layer under ``root`` writes now; a reset by any process has moved it."""
+    if not folders(spark, f"{root}/{_GENERATIONS}"):
+        return SpeedLocations(f"{root}/summary", f"{root}/checkpoint")
+    return SpeedLocations(**read_newest(spark, root, _GENERATIONS).first().asDict())
+
+
+def next_generation(spark: SparkSession, root: str, cut_offset: int | None = None) -> SpeedLocations:
+    """Move the speed layer to fresh folders after a batch rebuild: it counts only messages after ``cut_offset``."""
+    g = f"{root}/{unique_name('generation')}"
+    row = (f"{g}/summary", f"{g}/checkpoint", cut_offset)
+    write_version(spark.createDataFrame([row], "sink string, checkpoint string, cut_offset bigint"), root, _GENERATIONS)
+    return SpeedLocations(*row)
 
 
 @dataclass
@@ -147,6 +157,14 @@ def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, si
     return run
 
 
+def start_next_run(spark: SparkSession, feed: DataFrame, zones: DataFrame, root: str, **options) -> SpeedRun:
+    """Start or resume the speed layer under ``root``, where its last reset has left it."""
+    now = current_generation(spark, root)
+    if now.cut_offset is not None:
+        feed = feed.where(F.col("msg_offset") > now.cut_offset)
+    return start_speed_layer(spark, feed, zones, now.sink, now.checkpoint, **options)
+
+
 def start_compat_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame,
                              sink_root: str, checkpoint: str, available_now: bool = False,
                              trigger_seconds: float = TRIGGER_SECONDS) -> SpeedRun:

@@ -12,7 +12,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 PROJECT_TABLES = ["trip_records", "trip_csv_lines", "trip_messages", "zone_lookup",
-                  "route_requests", "store_cells"]
+                  "route_requests", "store_cells", "speed_batches"]
 
 
 def data_root() -> str:
