@@ -8,11 +8,15 @@ filled gives tokens back until a power of two remains, which needs no padding.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +26,95 @@ from tokenizers import Tokenizer
 #: Follows the last token of each document.
 END_OF_TEXT = 1
 #: Tokens that wait in a task for a fitting sequence before it starts to fill sequences.
-WAITING_TOKENS = 1 << 19
-CACHED_WORDS = 1 << 18
-OUTPUT_BYTES = 1 << 22
+WAITING_TOKENS = 1 << 18
+#: Characters of the words whose tokens a task remembers, each word counted as 32 more.
+CACHED_CHARACTERS = 24 << 20
+OUTPUT_BYTES = 1 << 20
+#: Words of Latin letters and common signs: each character in lower case is one character, and none combine.
+PLAIN = re.compile("[\x01-\u012f\u0131-\u017f]+")
+_LETTERS, _NUMBERS = (re.escape("".join(c for c in map(chr, range(0x180)) if category(c)[0] == kind)) for kind in "LN")
+#: The vocabulary's words within a plain word in lower case.
+PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
+WORD_END = "</w>"
+#: A special token of the vocabulary, put between words that are encoded together.
+MARK = "<|endoftext|>"
 #: Python's own white space beside Unicode's.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def _bytes_by_sign() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: printable ones for themselves, the others in order from 256."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class WordTokens(dict):
     """Packed token ids by word, for a vocabulary whose tokens never span white space; filled as words occur."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.encode(word)
-        if len(self) >= CACHED_WORDS:
+        self.mark = self.tokenizer.token_to_id(MARK)
+        tokens = {token: i for token, i in self.tokenizer.get_vocab().items() if not token.startswith("<|")}
+        self.final = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.final[[i for token, i in tokens.items() if token.endswith(WORD_END)]] = True
+        # Merges are ranked by id, so words that end in a zero byte can go through the faster library.
+        byte = _bytes_by_sign()
+        ranks = {bytes(byte[c] for c in token.removesuffix(WORD_END)) + b"\0" * token.endswith(WORD_END): i for token, i in tokens.items()}
+        self.plain = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.size = 0
+
+    def ids(self, text: str, special: bool = False) -> np.ndarray:
+        """The ids of a text; the strings of special tokens are ordinary text unless ``special``."""
+        self.tokenizer.encode_special_tokens = not special
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words in one go.
+
+        Plain ones are made up of the parts that the vocabulary knows as words of their
+        own, with the token that ends each; other words are told apart by a mark.
+        """
+        parts = {w: PARTS.findall(w.lower()) for w in words if PLAIN.fullmatch(w)}
+        new = [w for w in set().union(*parts.values()) if w not in self]
+        found = np.array(self.plain.encode_ordinary("\0".join([*new, ""])), "<u4")
+        self._keep(new, found, np.flatnonzero(self.final[found]) + 1, 0)
+        self.update((w, b"".join(map(self.__getitem__, own))) for w, own in parts.items())
+        other = [w for w in words if w not in parts and "<|" not in w]
+        if other:
+            found = self.ids(MARK.join([*other, ""]), special=True)
+            self._keep(other, found, np.flatnonzero(found == self.mark), 1)
+        self.update((w, self.ids(w).tobytes()) for w in words if w not in parts and "<|" in w)
+        self.size += sum(map(len, words)) + 32 * (len(words) + len(new))
+
+    def _keep(self, words: list[str], found: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        packed, ends = found.tobytes(), ends * 4
+        starts = [0, *(ends + 4 * gap).tolist()]
+        self.update(zip(words, [packed[a:b] for a, b in zip(starts, ends.tolist())], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        if self.size > CACHED_CHARACTERS:
             self.clear()
-        self[word] = packed
-        return packed
-
-    def ids(self, text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+            self.size = 0
+        parts, gaps = [], []
+        for text in texts:
+            if any(c in text for c in SEPARATORS):
+                parts.append([self.ids(text).tobytes()])
+                continue
+            words = text.split()
+            found = list(map(self.get, words))
+            gaps += [(found, k, words[k]) for k, ids in enumerate(found) if ids is None]
+            parts.append(found)
+        self.learn(list({word for _, _, word in gaps}))
+        for found, k, word in gaps:
+            found[k] = self[word]
+        return [b"".join(found) for found in parts]
+
+
+@lru_cache(maxsize=1)
+def _words(vocabulary: str) -> WordTokens:
+    return WordTokens(vocabulary)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,16 +126,16 @@ def tokenize(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(vocabulary)
+        words = _words(vocabulary)
         for batch in batches:
-            start, packed, size = 0, [], 0
+            start, texts, size = 0, [], 0
             for k, text in enumerate(batch.column(1)):
-                packed.append(words.ids(text.as_py() or "") + end)
-                size += len(packed[-1])
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
                 if size > OUTPUT_BYTES or k + 1 == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(packed)), pa.array(packed, pa.binary())],
-                                                     [id_col, "ids"])
-                    start, packed, size = k + 1, [], 0
+                    packed = pa.array([ids + end for ids in words.encode(texts)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), packed], [id_col, "ids"])
+                    start, texts, size = k + 1, [], 0
 
     rows = docs.select(id_col, F.col(text_col).cast("string"))
     return rows.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary")
@@ -121,7 +186,7 @@ class Packer:
         if self.limits.min() < 1:
             raise ValueError("a sequence must have room for a token")
         self.pieces: list[Piece] = []
-        self.needs = np.zeros((1024, 3), np.int64)
+        self.needs = np.zeros((1024, 3))
         self.tokens = 0
 
     def add(self, piece: Piece) -> None:
@@ -146,8 +211,8 @@ class Packer:
         room, placed = self.limits.copy(), []
         while self.pieces and room[0] and room[1]:
             needs = self.needs[:len(self.pieces)]
-            match = (needs / self.limits) @ (room / self.limits)
-            fits = (needs <= room).all(axis=1)
+            match = needs @ (room / self.limits**2)  # both as shares of the limits
+            fits = (needs[:, 0] <= room[0]) & (needs[:, 2] <= room[2])
             best = int(np.where(fits, match, match - 4).argmax())  # a match is at most 3
             if not fits[best] and not self.pieces[best].fitting(room):
                 break
