@@ -108,6 +108,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def least_edits(item: np.ndarray, passage: np.ndarray) -> int:
+    """How many words of the whole item must be replaced, added or left out to find it in a passage."""
+    slope = np.arange(len(passage) + 1)
+    row = np.zeros(len(passage) + 1, np.int64)
+    for word in item:
+        step = row + 1
+        step[1:] = np.minimum(step[1:], row[:-1] + (passage != word))
+        row = np.minimum.accumulate(step - slope) + slope
+    return int(row.min())
+
+
 def longest_run(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The most words in a row that an item and a passage share, and the word after them in the passage."""
     row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
@@ -210,7 +221,8 @@ def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
              .select(F.xxhash64("id", "start", "words").alias("passage"), F.explode("grams").alias("gram"))
              .join(seeds, "gram").select("passage", "key").distinct())
 
-    # A replaced word costs the 1 it would have added and COST besides.
+    # A replaced word costs the 1 it would have added and COST besides. A high score isn't
+    # enough: three words that a question shares with any text are most of a short one.
     enough = 1 - (1 + COST) * edited - 1e-9
 
     def score(batches):
@@ -220,7 +232,7 @@ def find_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
             for k in range(batch.num_rows):
                 item, passage = np.asarray(items_[k].values), np.asarray(passages_[k].values)
                 best, end = align(item, passage)
-                if best < enough * len(item):
+                if best < enough * len(item) or least_edits(item, passage) > edited * len(item) + 1e-9:
                     best, end = longest_run(item, passage) if best >= STRETCH else (0, 0)
                     if best < STRETCH:
                         continue

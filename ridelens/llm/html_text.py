@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,7 +16,9 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: An attribute that hides an element: ``hidden`` itself, not the word in another one's value.
+_HIDDEN = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?\s(?:hidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true\b"""
+                     r"""|style\s*=\s*(?:"[^"]*?|'[^']*?)\bdisplay\s*:\s*none)""", re.I)
 
 #: Elements within a block of text: they neither end it nor count in its path.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -36,6 +39,9 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
     r"footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
     r"search|share|sharing|sidebar|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Classes that say how a page is laid out or what may be done with it; the article can be within.
+LAYOUT_WORDS = re.compile(r"(?<!\S)\S*(?:sidebar-?(?:wrap\w*|layout|content)|(?:has|with|no|content|left|right|one|two|both)-sidebars?|"
+                          r"comments?-(?:open|closed|enabled|disabled|on|off)|(?:has|with|no)-(?:comments?|ads?|menu|nav|banner))(?!\S)", re.I)
 #: Elements that name the article itself.
 ARTICLE = re.compile(r"^(?:article|main)$")
 ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article\w*|entry-content|main|post-?(?:body|content)|story\w*)(?=$|[\s_-])", re.I)
@@ -53,6 +59,7 @@ class Block(NamedTuple):
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks of text in order; markup, comments, scripts and styles are left out."""
     path: list[tuple[str, str]] = []  # element and its step in the path
+    open_: Counter[str] = Counter()  # how many elements of each name are in the path
     parts: list[str] = []
     last = n_linked = 0
     in_link = False
@@ -79,20 +86,23 @@ def blocks(page: str) -> Iterator[Block]:
                 parts.append(" ")
             continue
         yield from block()
-        names = [n for n, _ in path]
         if tag["close"]:
-            if name in names:
-                del path[len(names) - 1 - names[::-1].index(name):]
+            while open_[name]:  # ends the elements in it too
+                ended = path.pop()[0]
+                open_[ended] -= 1
+                if ended == name:
+                    break
             continue
         ended = CLOSED_BY.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set())
         if path and path[-1][0] in ended:
-            path.pop()
+            open_[path.pop()[0]] -= 1
         if name in VOID:
             continue
         rest = tag["rest"]
         words = " ".join("".join(m) for m in _NAMES.findall(rest)) if "=" in rest else ""
-        hidden = " hidden" if rest and _HIDDEN.search(rest) else ""
+        hidden = " hidden" if rest and _HIDDEN.match(rest) else ""
         if not rest.endswith("/"):
+            open_[name] += 1
             path.append((name, f"{name} {words}{hidden}".rstrip()))
     parts.append(page[last:])
     yield from block()
@@ -101,8 +111,11 @@ def blocks(page: str) -> Iterator[Block]:
 def _named(path: tuple[str, ...]) -> int:
     """How deep a path enters an element named as the article: 0 if it doesn't, -1 if it enters one named otherwise."""
     depth = 0
-    for k, step in enumerate(path):
-        name, _, words = step.partition(" ")
+    steps = [step.partition(" ") for step in path]
+    # The page's main element is no part of what is around it.
+    start = max((k for k, (name, _, words) in enumerate(steps) if name == "main"), default=0)
+    for k, (name, _, words) in enumerate(steps[start:], start):
+        words = LAYOUT_WORDS.sub("", words)
         if name in ASIDE or words == "hidden" or words.endswith(" hidden") or ASIDE_WORDS.search(words):
             if name not in ("html", "body", "main", "article"):
                 return -1

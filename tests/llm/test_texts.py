@@ -85,6 +85,27 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.find_copies(frame.limit(0), benchmark).count() == 0
 
 
+def test_phrases_that_questions_share_with_any_text_are_no_copies(spark):
+    items = ["What is the boiling point?", "Which of these animals can live both in water and on land?"]
+    texts = ["I do not know what is the matter with him today.", "She asked: what is the boiling point of it?",
+             "Some of these animals can live both here and there for years.", "Which of those animals can live both in water and land?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_copies(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 0), (3, 1)]
+
+
+def test_least_edits_equal_the_full_table():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        a, b = rng.integers(0, 4, rng.integers(1, 12)), rng.integers(0, 4, rng.integers(0, 20))
+        table = np.zeros((len(a) + 1, len(b) + 1), int)
+        table[:, 0] = np.arange(len(a) + 1)
+        for i in range(1, len(a) + 1):
+            for j in range(1, len(b) + 1):
+                table[i, j] = min(table[i - 1, j - 1] + (a[i - 1] != b[j - 1]), table[i - 1, j] + 1, table[i, j - 1] + 1)
+        assert decontaminate.least_edits(a, b) == table[-1].min()
+
+
 def test_parts_of_benchmark_items_are_found(spark):
     item = [f"w{i}" for i in range(60)]
     parts = [item[k:k + 13] for k in range(48)] + [item[:12], item[5:35]]
@@ -121,6 +142,18 @@ def test_main_text_of_pages(spark):
     assert got == dict(enumerate(want))
 
 
+def test_wrappers_and_attributes_hide_nothing():
+    text = "A sentence, with words. " * 9
+    for start, end in (('<div style="overflow:hidden">', "</div>"), ('<div aria-hidden="false">', "</div>"),
+                       ('<div class="content-sidebar-wrap"><main>', "</main></div>"), ('<div class="post comments-open">', "</div>"),
+                       ('<div class="has-sidebar"><article>', "</article></div>"), ('<div class="sidebar"><main>', "</main></div>")):
+        page = f'<body>{start}<p title="Hidden costs">{text}</p><p>{text}</p>{end}<p hidden>no</p><p class=x hidden="">no</p>' \
+               '<div style="color:red; display: none"><p>no</p></div><div id="comments"><article><p>Nice, really.</p></article></div></body>'
+        assert html_text.main_text(page).split("\n") == [text.strip()] * 2
+    deep = "<div>" * 30_000
+    assert html_text.main_text(f"{deep}<p>{text}</p>{'</div>' * 30_000}") == text.strip()
+
+
 def test_lists_tables_and_quotes_stay_in_unnamed_articles():
     long = "A sentence, with words. " * 17
     parts = [f"<ul>{'<li>Short item' * 8}</ul>", f"<table>{'<tr><td>cell<td><p>12</p>' * 8}</table>", "<blockquote><p>Quote</p></blockquote>",
