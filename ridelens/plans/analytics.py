@@ -1,9 +1,11 @@
 """Trip analytics jobs over the trip and zone tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as an
-from ..operators import fleet
+from ..operators import fleet, forecast
 from ..operators.enrich import kept_trips
 from ..session import ensure_utc, new_run_dir
 from ..sources.tables import read_trips, read_zones
@@ -307,3 +309,8 @@ under_way AS (SELECT m.carrier, m.moment, COUNT(*) AS n FROM moments m JOIN trip
 SELECT carrier, CAST(moment AS DATE) AS service_date, MAX(n) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
 FROM under_way GROUP BY 1, 2
 """
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2022, 12, 25)) -> DataFrame:
+    """Expected trips per pickup zone and hour of the week from ``start`` (UTC, at midnight), beside those that came."""
+    return forecast.zone_demand_forecast(_trips(spark, data_dir), start)
