@@ -21,6 +21,7 @@ from ..rules import UNIFIED
 from ..schemas import COUNTER_COLUMNS, FEED_SCHEMA, ROUTE_KEYS, struct_of
 from ..session import ensure_utc, unique_name
 from ..sinks.tables import folders, read_newest, write_version
+from .batch_log import BatchLog, observed
 from .keyed_table import KeyedSummaryTable
 
 TRIGGER_SECONDS = 5
@@ -101,17 +102,20 @@ class SpeedRun:
     query: StreamingQuery
     table: KeyedSummaryTable
     quarantine: StreamingQuery | None = None
+    log: BatchLog | None = None
 
     def wait(self) -> None:
         """Wait until the run stops; raises if one of its queries has failed."""
         for query in filter(None, (self.query, self.quarantine)):
             query.awaitTermination()
+        if self.log:
+            self.log.note_ended()
 
 
 def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoint: str,
                          trigger_seconds: float | None = TRIGGER_SECONDS,
                          available_now: bool = False, name: str | None = None,
-                         echo_rows: int = 0) -> SpeedRun:
+                         echo_rows: int = 0, log: BatchLog | None = None) -> SpeedRun:
     """Run an update-mode streaming aggregation into a keyed summary table.
 
     With ``available_now`` the query processes everything available and
@@ -120,6 +124,8 @@ def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoin
     ``echo_rows`` each micro-batch also prints that many updated routes.
     """
     def write(df, batch_id):
+        if log:
+            log.started(batch_id)
         table.write_batch(df, batch_id)
         if echo_rows:
             df.show(echo_rows, truncate=False)
@@ -133,7 +139,10 @@ def start_summary_stream(summary: DataFrame, table: KeyedSummaryTable, checkpoin
         w = w.trigger(availableNow=True)
     elif trigger_seconds:
         w = w.trigger(processingTime=f"{trigger_seconds} seconds")
-    return SpeedRun(w.start(), table)
+    run = SpeedRun(w.start(), table, log=log)
+    if log:
+        log.query = run.query
+    return run
 
 
 def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, sink_root: str,
@@ -143,7 +152,8 @@ def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, si
     """Start (or resume from ``checkpoint``) the route-hour speed layer.
 
     A second query sets undecodable messages aside under ``sink_root``/quarantine,
-    each once across restarts.
+    each once across restarts.  Every attempt of a micro-batch is logged under
+    ``sink_root``/log, see ``read_batch_log``.
     """
     ensure_utc(spark)
     aside = (msg.quarantine(feed).writeStream.format("parquet").option("path", f"{sink_root}/quarantine")
@@ -151,8 +161,8 @@ def start_speed_layer(spark: SparkSession, feed: DataFrame, zones: DataFrame, si
     aside = aside.trigger(availableNow=True) if available_now else \
         aside.trigger(processingTime=f"{trigger_seconds} seconds")
     table = KeyedSummaryTable(sink_root, ROUTE_KEYS, VIEW_SCHEMA, compact_every)
-    run = start_summary_stream(speed_summary(feed, zones), table, checkpoint, trigger_seconds, available_now,
-                               echo_rows=echo_rows)
+    run = start_summary_stream(speed_summary(observed(feed), zones), table, checkpoint, trigger_seconds, available_now,
+                               echo_rows=echo_rows, log=BatchLog(spark, f"{sink_root}/log"))
     run.quarantine = aside.start()
     return run
 

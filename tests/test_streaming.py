@@ -13,6 +13,7 @@ from ridelens.plans import batch, serving, speed
 from ridelens.schemas import FEED_SCHEMA, struct_of
 from ridelens.sources.tables import read_feed, read_zones
 from ridelens.streaming import speed_layer as sl
+from ridelens.streaming.batch_log import read_batch_log
 from ridelens.streaming.keyed_table import KeyedSummaryTable
 
 from .conftest import data_dir
@@ -58,7 +59,7 @@ def test_micro_batches_restart_and_replay(spark, landed):
         stream = sl.read_feed_files(spark, inbox, "*.parquet", max_files_per_trigger=1)
         r = sl.start_speed_layer(spark, stream, zones, os.path.join(out, "summary"), ckpt, available_now=True,
                                  compact_every=2)
-        r.query.awaitTermination()
+        r.wait()
         assert r.query.exception() is None
         return r.table
 
@@ -92,6 +93,13 @@ def test_micro_batches_restart_and_replay(spark, landed):
     assert _rows(table.read(spark)) == expected(4)
     assert _rows(table.compact(spark)) == expected(4)
 
+    # The layer has logged its own micro-batches, the repeated one as a second attempt.
+    log = read_batch_log(spark, os.path.join(out, "summary", "log")).cache()
+    assert sorted((r["batch_id"], r["attempt"]) for r in log.collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (3, 2)]
+    assert log.where("finished_at > triggered_at").count() == 5
+    lag = msg.batch_lag(log, feed).collect()
+    assert sum(r["messages"] for r in lag) == feed.count() and all(r["oldest_unprocessed"] for r in lag)
+
     # The whole feed in one file gives the same totals as the stream.
     assert expected(4) == _rows(sl.speed_summary(feed, zones))
 

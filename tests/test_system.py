@@ -111,8 +111,8 @@ def test_reset_deletes_old_totals_and_starts_anew_after_the_cut(spark):
     assert old.read(spark).count() > 0
     empty = speed.reset_speed_layer(spark, "speed_summary_probe", root, cut)
     assert empty.count() == 0 and empty.columns[0] == "hourly_route"
-    left = [f for path, _, files in os.walk(old.root) if "/quarantine" not in path for f in files]
-    assert left == []
+    left = {os.path.relpath(path, old.root).split("/")[0] for path, _, files in os.walk(old.root) if files}
+    assert left <= {"log", "quarantine"}  # what happened stays on record
     feed.where(F.col("msg_offset") > cut).coalesce(1).write.mode("append").parquet(inbox)
     new = run()
     assert new.root != old.root
