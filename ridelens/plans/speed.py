@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregate as agg
 from ..operators import messages as msg
-from ..operators import repair
+from ..operators import repair, zone_watch
+from ..operators.enrich import kept_trips
 from ..schemas import COUNTER_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
 from ..session import ensure_utc, new_run_dir, unique_name
 from ..sinks.tables import overwrite_table, recreate_table
@@ -200,6 +201,17 @@ def feed_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def live_zone_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's live trips and waits by clock hour, kept by a stream, beside what is usual at that hour."""
+    ensure_utc(spark)
+    root, zones = new_run_dir(spark, "zone_watch"), read_zones(spark, data_dir)
+    zone_watch.usual_hours(kept_trips(read_trips(spark, data_dir), zones), 2022).write.parquet(f"{root}/usual")
+    live = kept_trips(msg.typed_messages(feed_stream(spark, data_dir), keep=[]), zones)
+    table = KeyedSummaryTable(f"{root}/live", zone_watch.KEYS, zone_watch.HOURS_SCHEMA)
+    _await(sl.start_summary_stream(zone_watch.live_hours(live), table, f"{root}/checkpoint", available_now=True))
+    return zone_watch.compared(table.read(spark), spark.read.parquet(f"{root}/usual"))
+
+
 def reset_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a batch rebuild: drop the speed summary with the data this run
     wrote, declare it again empty, and leave the next speed run a new
@@ -333,6 +345,17 @@ _TYPED_TRIPS_SQL = "(SELECT " + ", ".join(n for n, _ in TRIP_FIELDS) + f" FROM (
 
 SPEED_LAYER_SUMMARY_SQL = route_view_sql(kept_sql(_TYPED_TRIPS_SQL))
 
+_MEAN_WAIT_SQL = "SUM(wait_time)::DOUBLE / COUNT(wait_time) / 60"
+
+LIVE_ZONE_WATCH_SQL = f"""
+WITH live AS (SELECT pickup_zone, date_trunc('hour', pickup_datetime) AS hour_start, COUNT(*) AS trips, {_MEAN_WAIT_SQL} AS avg_wait_min
+              FROM ({kept_sql(_TYPED_TRIPS_SQL)}) k GROUP BY 1, 2),
+usual AS (SELECT pickup_zone, hour_in_day, COUNT(*) / 365.0 AS usual_trips, {_MEAN_WAIT_SQL} AS usual_wait_min
+          FROM ({kept_sql()}) k WHERE year(pickup_datetime AT TIME ZONE 'UTC') = 2022 GROUP BY 1, 2)
+SELECT l.pickup_zone, hour_start, trips, avg_wait_min, COALESCE(usual_trips, 0)::DOUBLE AS usual_trips, usual_wait_min
+FROM live l LEFT JOIN usual u ON l.pickup_zone = u.pickup_zone AND hour(hour_start) = u.hour_in_day
+"""
+
 PUBLISH_SPEED_SUMMARY_SQL = f"""
 SELECT concat_ws('|', carrier, pickup_zone, dropoff_zone, CAST(hour_in_day AS VARCHAR)) AS hourly_route, *
 FROM ({SPEED_LAYER_SUMMARY_SQL}) v

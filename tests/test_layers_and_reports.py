@@ -23,6 +23,7 @@ CASES = [
     (analytics.peak_trips_in_progress, analytics.PEAK_TRIPS_IN_PROGRESS_SQL),
     (audits.clean_trips, audits.CLEAN_TRIPS_SQL),
     (speed.repair_speed_totals, speed.REPAIR_SPEED_TOTALS_SQL),
+    (speed.live_zone_watch, speed.LIVE_ZONE_WATCH_SQL),
 ]
 
 
