@@ -1,5 +1,7 @@
 """Personal numbers and dates replaced by keyed pseudonyms of the same format."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,19 @@ NATIONAL = (r"(?<![\w./-])(?:(?![0-9]+(?![0-9 ()./-]))(?:\(0[1-9]|0[1-9])(?:[ ()
 COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SOCIAL = r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 ADDRESS = r"(?<![\w.-])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w-]|\.[0-9])"
-DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w/-])"
+#: A time may follow right after a date.
+DATE = (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})"
+        r"(?:(?=T[0-9]{2}:?[0-9]{2})|(?![\w/-]))")
 #: All but the first characters that a number can start with are passed over at once.
 NUMBERS = f"(?=[0-9+(])(?:{PHONE}|{ABROAD}|{SOCIAL}|{DATE}|{ADDRESS}|{CARD}|{NATIONAL})"
 PERSONAL = f"{EMAIL}|{NUMBERS}"
 
-#: The Gregorian calendar repeats after 400 years, which are 27 * 5411 days.
-FIRST_DAY, DAYS = "1700-01-01", (27, 5411)
+#: The Gregorian calendar repeats after 400 years; dates from here up to then have pseudonyms.
+FIRST_DAY, DAYS = "1700-01-01", 146097
+#: Days up to the 12th of their month in 400 years.
+EARLY_DAYS = (240, 240)
+#: Where the key for the documents' pseudonyms is looked up.
+KEY_SETTING = "spark.ridelens.pseudonymKey"
 DATE_FORMATS = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{4}/", "yyyy/MM/dd"), (r"^\d{2}\.\d{2}\.", "dd.MM.yyyy"),
                 (r"^\d{2}/(?:0\d|1[0-2])/", "dd/MM/yyyy"), (r"^(?:0\d|1[0-2])/\d{2}/", "MM/dd/yyyy")]
 #: Days after the 12th of their month in 400 years: 9 * 9833, or 18.436875 a month.
@@ -96,6 +104,36 @@ def _late_day(day: Column, date: Column, key: Column) -> Column:
     return F.transform(F.array(pair), lambda p: dated(p["a"] * LATE_DAYS[1] + p["b"]))[0]
 
 
+def _early_day(day: Column, date: Column, key: Column) -> Column:
+    """A date up to the 12th of its month permuted among all such dates."""
+    first = F.lit(FIRST_DAY).cast("date")
+    rank = ((F.year(date) - F.year(first)) * 12 + F.month(date) - 1) * 12 + F.dayofmonth(date) - 1
+    pair = permuted(F.floor(rank / EARLY_DAYS[1]), rank % EARLY_DAYS[1], tuple(map(F.lit, EARLY_DAYS)), key, "early day")
+    return F.transform(F.array(pair), lambda p: F.date_add(
+        F.add_months(first, F.floor((p["a"] * EARLY_DAYS[1] + p["b"]) / 12).cast("int")), (p["b"] % 12).cast("int")))[0]
+
+
+def _moved_date(found: Column, key: Column) -> Column:
+    """A date's pseudonym in its own layout; one date has one pseudonym in all layouts."""
+    date = None
+    for pattern, layout in DATE_FORMATS:  # the last one that fits counts
+        date = F.when(found.rlike(pattern), F.try_to_timestamp(found, F.lit(layout)).cast("date")).otherwise(date)
+
+    def moved(own: Column) -> Column:
+        day = F.datediff(own, F.lit(FIRST_DAY).cast("date"))
+        new = F.when(F.dayofmonth(own) > 12, _late_day(day, own, key)).otherwise(_early_day(day, own, key))
+        return F.when((day >= 0) & (day < DAYS), new)
+
+    def written(new: Column) -> Column:
+        text = None
+        for pattern, layout in DATE_FORMATS:
+            text = F.when(found.rlike(pattern), F.date_format(new, layout)).otherwise(text)
+        return text
+
+    # Each step sees the value of the one before, which is worked out once.
+    return F.coalesce(F.transform(F.transform(F.array(date), moved), written)[0], found)
+
+
 def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of a match of PERSONAL; numbers and dates that aren't valid stay as they are.
 
@@ -131,15 +169,7 @@ def pseudonym(found: Column, key: Column) -> Column:
     address = F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(
         ".", F.floor(pair["a"] / 256), pair["a"] % 256, F.floor(pair["b"] / 256), pair["b"] % 256)).otherwise(found)
 
-    date = found
-    for pattern, layout in DATE_FORMATS:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        pair = permuted(F.floor(day / DAYS[1]), day % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key, "date")
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["a"] * DAYS[1] + pair["b"]).cast("int"))
-        if layout == "dd/MM/yyyy":
-            new = _late_day(day, F.try_to_timestamp(found, F.lit(layout)).cast("date"), key)
-        date = F.when(found.rlike(pattern), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(new, layout))
-                      .otherwise(found)).otherwise(date)
+    date = _moved_date(found, key)
 
     email = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", key, F.lit("email"), F.lower(found)), 256), 1, 12),
                      F.regexp_extract(found, "@.*", 0))
@@ -155,8 +185,8 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """Replace personal numbers, dates and e-mail names in whole texts by keyed pseudonyms.
 
     Returns ``id_col``, ``text`` and ``n_replaced`` for every row. The same value
-    gets the same pseudonym in every text, and different ones never meet, so
-    documents stay linked. Null texts stay null; empty texts, repeated rows and
+    gets the same pseudonym in every text, so documents stay linked. Different numbers
+    and dates never meet; e-mail names are hashes of 48 bits, so two of them may. Null texts stay null; empty texts, repeated rows and
     rows without an id are treated like any other. Other columns are ignored.
     """
     text = F.col("text")
@@ -171,6 +201,11 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     return rows.select("id", changed.alias("done")).select(F.col("id").alias(id_col), "done.text", F.col("done.n").alias("n_replaced"))
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with personal numbers, dates and e-mail names replaced."""
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and e-mail names replaced.
+
+    The key is the session's setting KEY_SETTING. Without one, each run draws its own, and
+    its pseudonyms can't be linked to another run's.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymise(spark.read.parquet(f"{data_dir}/documents.parquet"), key)

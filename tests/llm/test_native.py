@@ -101,6 +101,24 @@ def test_phone_numbers_and_dates_of_other_countries(spark):
     assert late.select("text").distinct().count() == late.count()
 
 
+def test_one_date_has_one_pseudonym_in_all_layouts(spark):
+    layouts = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
+    days = spark.sql("SELECT date_add(date'1700-01-01', cast(id * 61 AS int)) AS day FROM range(2395)")
+    rows = days.select("day", F.explode(F.array(*[F.struct(F.lit(x).alias("layout"), F.date_format("day", x).alias("text")) for x in layouts])).alias("r"))
+    # With a day up to the 12th, the last layout reads as month first.
+    rows = rows.select(F.struct("day", "r.layout").alias("doc_id"), "r.text").where("doc_id.layout <> 'dd/MM/yyyy' OR dayofmonth(doc_id.day) > 12")
+    new = pseudonyms.pseudonymise(rows, "key")
+    back = None
+    for x in layouts:
+        own = new.where(F.col("doc_id.layout") == x).select("doc_id.day", F.to_date("text", x).alias("new"))
+        back = own if back is None else back.union(own)
+    found = back.distinct().toPandas()
+    assert len(found) == 2395 == found.new.nunique() and (found.day != found.new).mean() > 0.99
+    texts = ["1980-12-25T10:00:00Z", "1980-12-25", "1980-12-25Txt"]
+    got = [r["text"] for r in pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert got[0] == f"{got[1]}T10:00:00Z" and got[1] != texts[1] and got[2] == texts[2]
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(35).select(pseudonyms.permuted(
         F.floor(F.col("id") / 7), F.col("id") % 7, (F.lit(5), F.lit(7)), F.lit("key"), "test").alias("p")).distinct()
