@@ -19,8 +19,8 @@ def changes(trips: DataFrame) -> DataFrame:
     Each midnight that a trip runs past is listed, be it without a change, so that
     every date it touches has a moment.  Identical trip rows are one trip.
     """
-    usable = trips.where("hvfhs_license_num IS NOT NULL AND dropoff_datetime > pickup_datetime").select(*TRIP_COLUMNS).distinct()
-    usable = usable.select(carrier_of("hvfhs_license_num").alias("carrier"), "pickup_datetime", "dropoff_datetime")
+    usable = trips.where("hvfhs_license_num IS NOT NULL AND dropoff_datetime > pickup_datetime")
+    usable = usable.select(*TRIP_COLUMNS).distinct().select(carrier_of("hvfhs_license_num").alias("carrier"), "pickup_datetime", "dropoff_datetime")
     ends = F.explode(F.array(F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")),
                              F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change")))).alias("end")
     moments = usable.select("carrier", ends).select("carrier", "end.*")

@@ -45,6 +45,5 @@ def corrected(stored: DataFrame, by_route: DataFrame) -> DataFrame:
 
     ``stored`` itself stays as it was logged, so repeating the repair changes nothing.
     """
-    both = add_views(stored, by_route.select(*stored.select(*ROUTE_KEYS).columns,
-                                             *[c for m in MEASURES for c in (f"{m}_count", f"total_{m}")]))
+    both = add_views(stored, by_route.drop("missed", "surplus"))
     return both.where(" OR ".join(f"{m}_count <> 0" for m in MEASURES))
