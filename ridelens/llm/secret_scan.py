@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelens.llm.groups import stored
+from ridelens.session import new_run_dir
+
 #: Kind, pattern, and the group with the credential itself. Where a longer run of
 #: the same characters is needed, asking for it in the pattern finds the same matches.
 ASSIGNED = r"""(?:(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+))"""
@@ -34,7 +37,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and ``n_repositories`` that hold it anywhere in the table, and ``live``: held
     by fewer than ``example_owners`` owners and made of at least eight different
     characters with a digit among them. Opaque tokens are only given if live, as
-    widely copied ones are examples or identifiers.
+    widely copied ones are examples or identifiers. Copies of one text count as one
+    holder, the first by owner and repository: a credential doesn't become an
+    example because the document around it was copied.
 
     Null and empty texts hold none. Repeated rows count once. Rows without an id
     are found under the id null; a null owner or repository counts as one more.
@@ -62,8 +67,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "id", "repository", "owner", "version", "kind", "rank", (F.col("end") - F.col("length")).alias("start"), "end",
         (F.col("end") - F.length("value")).alias("value_start"), F.sha2("value", 256).alias("digest"),
         ((F.size(F.array_distinct(F.split("value", ""))) >= 8) & F.col("value").rlike("[0-9]")).alias("varied"))
+    # Counting owners takes a second pass over what was found, but not over the texts.
+    found = stored(found, new_run_dir(docs.sparkSession, "secrets"), "found")
     # Each owner's repositories are counted first, so a credential that a third of all rows hold meets no one task.
-    held = (found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner")
+    held = (found.groupBy("digest", "version").agg(F.min(F.struct("owner", "repository")).alias("holder"))
+            .select("digest", "holder.owner", "holder.repository").distinct().groupBy("digest", "owner")
             .agg(F.count("*").alias("n")).groupBy("digest")
             .agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories")))
     return (found.drop("repository", "owner").distinct().join(held, "digest")

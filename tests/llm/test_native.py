@@ -125,15 +125,85 @@ def test_permutation_is_one_to_one(spark):
     assert pairs.where("p.a between 0 and 4 and p.b between 0 and 6").count() == 35
 
 
+def test_copies_of_one_text_hold_a_credential_once(spark):
+    rows = [(i, f"key {LIVE} end", f"owner{i}") for i in range(5)] + [(9, f"other {LIVE} text", "owner9")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r["id"], r["n_owners"], r["live"]) for r in secret_scan.find_secrets(docs).collect()} == {
+        (i, 2, True) for i in (0, 1, 2, 3, 4, 9)}
+
+
 def test_quotations_link_to_what_they_quote(spark):
     rows = [(1, 0, "user", "How are you,\nmy friend?"), (1, 1, "assistant", "> How are you, my\n> friend?\nFine.\n\nAnd you?"),
             (1, 2, "user", "> > how are you my friend\n> Fine.\nGood."), (1, 3, "user", "> never said\nOdd."),
-            (2, 0, "user", "> Fine.\nOther chat."), (2, 1, None, None), (2, None, "user", "No turn."), (1, 2000, "user", "Late.")]
+            (2, 0, "user", "> Fine.\nOther chat."), (2, 1, None, None), (2, None, "user", "No turn."), (1, 9000, "user", "Late."),
+            (None, 0, "user", "No chat.")]
     frame = spark.createDataFrame(rows + rows[:2], "conv_id long, turn int, role string, text string").withColumn("level", F.lit(1))
     got = {(r["chat"], r["turn"]): (r["text"], r["reply_to"]) for r in chat_threads.link_quotations(frame).collect()}
     assert got == {(1, 0): ("How are you,\nmy friend?", None), (1, 1): ("Fine.\n\nAnd you?", 0), (1, 2): ("Good.", 1),
                    (1, 3): ("> never said\nOdd.", None), (2, 0): ("> Fine.\nOther chat.", None), (2, 1): ("", None),
-                   (2, None): ("No turn.", None), (1, 2000): ("Late.", None)}
-    chats = {(r["conv_id"], r["part"]): [m["turn"] for m in r["messages"]] for r in chat_threads.reply_ordered_chats(frame).collect()}
-    assert chats == {(1, 0): [0, 1, 2, 3], (1, 2): [2000], (2, 0): [None, 0, 1]}
+                   (2, None): ("No turn.", None), (1, 9000): ("Late.", None), (None, 0): ("No chat.", None)}
+    places = {(r["conv_id"], r["turn"]): (r["thread"], r["place"]) for r in chat_threads.reply_ordered_chats(frame).collect()}
+    assert places == {(1, 0): (0, 0), (1, 1): (0, 1), (1, 2): (0, 2), (1, 3): (0, 3), (1, 9000): (0, 4), (2, 0): (0, 0),
+                      (2, 1): (0, 1), (2, None): (None, None), (None, 0): (None, None)}
     assert chat_threads.reply_ordered_chats(frame.limit(0)).count() == 0
+
+
+def test_threads_that_run_side_by_side_come_apart(spark):
+    # Made-up chat: two questions, each answered by quoting a part of it.
+    texts = ["The tap drips. It does so at night. What now?", "My bike squeaks\nwhen I brake.", "> It does so at night.\nNew washer.",
+             "> when I brake.\nClean the rim.", "> New washer.\nWhich size?", "> Clean the rim.\nThanks.", "> New washer.\nOr a new tap."]
+    frame = spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    rows = chat_threads.reply_ordered_chats(frame).orderBy("thread", "place").collect()
+    assert [(r["thread"], r["turn"], r["reply_to"]) for r in rows] == [
+        (0, 0, None), (0, 2, 0), (0, 4, 2), (1, 1, None), (1, 3, 1), (1, 5, 3), (6, 6, 2)]
+    assert [r["text"] for r in rows][1:3] == ["New washer.", "Which size?"]
+
+
+def plain_threads(chat):
+    """Who answers whom, and the threads, of (turn, own words, quoted passage or None) in order of turns."""
+    def key(text):
+        return " ".join(re.findall(r"[a-z0-9]+", text.lower()))
+
+    said, replies, follower = {}, {}, {}
+    for turn, own, quoted in chat:
+        for ways in ([quoted], quoted.split("\n"), re.split(r"(?<=[.!?])\s+", quoted)) if quoted else ():
+            if all(key(part) in said for part in ways):
+                replies[turn] = max(said[key(part)] for part in ways)
+                break
+        for part in [own, *own.split("\n"), *re.split(r"(?<=[.!?])\s+", own)]:
+            said.setdefault(key(part), turn)
+    turns = [turn for turn, _, _ in chat]
+    up = {t: replies.get(t, before) for before, t in zip([None, *turns], turns)}
+    for turn in sorted(turns, key=lambda t: (t not in replies, t)):
+        follower.setdefault(up[turn], turn)
+    places = {}
+    for turn in turns:
+        thread, place = places.get(up[turn], (turn, -1)) if follower[up[turn]] == turn else (turn, -1)
+        places[turn] = (thread, place + 1)
+    return {t: (replies.get(t), *places[t]) for t in turns}
+
+
+def test_replies_and_threads_equal_a_plain_search(spark, monkeypatch):
+    random.seed(5)
+    monkeypatch.setattr(chat_threads, "STRETCH", 8)
+    expected, rows = {}, []
+    for chat_id in range(40):
+        chat, turn = [], 0
+        for _ in range(random.randint(1, 40)):
+            # Made-up sentences; few different words, so that some are said twice.
+            lines = [" ".join(f"W{random.randint(0, 40)} x{random.choice('.!')}" for _ in range(random.randint(1, 3)))
+                     for _ in range(random.randint(1, 3))]
+            quoted = None
+            if chat and random.random() < 0.6:
+                parts = random.choice(chat)[1].split(random.choice(["\n", " W"]))
+                start = random.randrange(len(parts))
+                quoted = "\n".join(parts[start:start + random.randint(1, 3)])
+            chat.append((turn, "\n".join(lines), quoted))
+            marked = "".join(f"> {line}\n" for line in quoted.split("\n")) if quoted else ""
+            rows.append((chat_id, turn, "user", marked + chat[-1][1]))
+            turn += random.choice([1, 1, 1, 7])
+        expected |= {(chat_id, t): v for t, v in plain_threads(chat).items()}
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {(r["conv_id"], r["turn"]): (r["reply_to"], r["thread"], r["place"]) for r in chat_threads.reply_ordered_chats(frame).collect()}
+    assert got == expected
+    assert len({v[:2] for v in got.values()}) > 100 and sum(v[0] is not None for v in got.values()) > 200
