@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as an
-from ..operators import fleet, forecast
+from ..operators import estimates, fleet, forecast
 from ..operators.enrich import kept_trips
 from ..session import ensure_utc, new_run_dir
 from ..sources.tables import read_trips, read_zones
@@ -314,3 +314,8 @@ FROM under_way GROUP BY 1, 2
 def zone_demand_forecast(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2022, 12, 25)) -> DataFrame:
     """Expected trips per pickup zone and hour of the week from ``start`` (UTC, at midnight), beside those that came."""
     return forecast.zone_demand_forecast(_trips(spark, data_dir), start)
+
+
+def estimate_route_price(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2022, 12, 1)) -> DataFrame:
+    """Price and duration of trips from ``start`` (UTC) on per route and hour, as estimated from earlier ones and as they came."""
+    return estimates.route_estimates(_kept(spark, data_dir), start)
