@@ -109,11 +109,13 @@ SPELLINGS = [(r"licenc", "licens"), (r"is(e[drs]?|ing|ations?)\b", "iz$1"), (r"(
 OWNER_LINES = (r"(?m)^[^\w\n]*(?:copyright[^\S\n]*(?:\(c\)|©|[0-9]{4}|[\[<{]|by\b)|\(c\)[^\S\n]*(?:copyright|[0-9]{4}))[^\n]*$"
                r"|^[^\w\n]*©[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$")
 TITLE = r"\A[^\p{L}\p{N}]*(?:(?!under |this |a )[\w.-]+ ){1,5}license(?: \([^)\n]*\))?[^\p{L}\p{N}\n]*\n"
+#: An owner's name of any length. It holds no word that every known text has one of, so none is taken for a name.
+OWNER = r"(?:(?!licens|permission|redistribut|neither the name|software is|in no event).)+?"
 #: Names of owners within a licence's terms, in words without punctuation.
-NAMES = [(r"neither the names? of .{1,99}? n?or the names of (?:its|any|their) contributors",
+NAMES = [(rf"neither the names? of {OWNER} n?or the names of (?:its|any|their) contributors",
           "neither the name of the owner nor the names of its contributors"),
-         (r"software is provided by .{1,99}? as is", "software is provided by the owner as is"),
-         (r"in no event shall .{1,99}? be liable", "in no event shall the owner be liable")]
+         (rf"software is provided by {OWNER} as is", "software is provided by the owner as is"),
+         (rf"in no event shall {OWNER} be liable", "in no event shall the owner be liable")]
 
 
 def respelled(text: Column) -> Column:

@@ -56,7 +56,7 @@ def test_licences_by_canonical_text(spark):
 def test_full_licences_and_headers_within_texts(spark):
     mit, isc = licence_scan.KNOWN_TEXTS[0][1], licence_scan.KNOWN_TEXTS[1][1]
     files = {f.stem: f.read_text() for f in licence_scan.LICENCE_FILES.glob("*.txt")}
-    bsd = dict(licence_scan.KNOWN_TEXTS[::-1])["BSD-3-Clause"].replace("the copyright holder nor", "Some Body, Inc. nor")
+    bsd = dict(licence_scan.KNOWN_TEXTS)["BSD-3-Clause"].replace("the copyright holder nor", "Some Body, Inc. nor")
     header = """# Copyright 2020 Someone
 # Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.
@@ -69,6 +69,22 @@ import this"""
     assert got == {(i, licence, whole, 1) for i, (licence, _, whole) in enumerate(rows)}
 
 
+def test_owner_names_of_any_length(spark):
+    known = licence_scan.known_licences(spark)
+    bsd = dict(licence_scan.KNOWN_TEXTS)["BSD-3-Clause"]
+    owner = "The Regents of the University of Somewhere " * 9 + "and Some Body, Inc."
+    named = bsd.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", owner).replace("the copyright holder nor", f"{owner} nor")
+    texts = [named, "The software is provided by us. Released under the MIT License. It comes as is.",
+             "This software is provided by " + "many people " * 100000 + ". Released under the MIT License."]
+    assert owner in named and len(owner) > 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r)[:3] for r in licence_scan.find_licences(docs, known).collect()} == {
+        (0, "BSD-3-Clause", True), (1, "MIT", False), (2, "MIT", False)}
+    # What every known text has one of can't be lost within a name.
+    forms = known.select("licence", licence_scan.respelled(F.col("text")).alias("form"))
+    assert forms.where("NOT form RLIKE 'licens|permission|redistribut'").count() == 0
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     text = ("+1 (988) 555-2485 988-555-2485 or 4111 1111 1111 1111 4111111111111111 4111111111111112 1980-02-29 02/29/1980 "
             "29/02/1980 31/02/1980 70.123.182.155 300.1.1.1 123-45-6789 1.2.3 a.b@example.com")
