@@ -23,7 +23,7 @@ from ..operators.enrich import join_zones, with_derived
 
 def _exact_dollars(c):
     """Sum of dollar amounts exact to the cent; NULL when nothing is summed."""
-    return dollars(F.sum(cents(c)))
+    return dollars(F.try_sum(cents(c)))
 
 
 def licensed_pickups(trips: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def carrier_hourly_profile(trips: DataFrame) -> DataFrame:
     t = licensed_pickups(trips)
     return (t.groupBy("carrier", pickup_hour().alias("hour_in_day"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 dollars(F.sum(revenue_cents())).alias("total_revenue"),
+                 dollars(F.try_sum(revenue_cents())).alias("total_revenue"),
                  F.avg(wait_seconds()).alias("avg_wait_seconds"),
                  F.avg("trip_miles").alias("avg_trip_miles")))
 
@@ -47,7 +47,7 @@ def daily_carrier_revenue(trips: DataFrame) -> DataFrame:
     return (t.groupBy("carrier", F.to_date("pickup_datetime").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count(rev).alias("revenue_trips"),
-                 dollars(F.sum(rev)).alias("total_revenue"),
+                 dollars(F.try_sum(rev)).alias("total_revenue"),
                  _exact_dollars("tips").alias("total_tips"),
                  _exact_dollars("driver_pay").alias("total_driver_pay")))
 
@@ -56,18 +56,18 @@ def monthly_carrier_trend(trips: DataFrame) -> DataFrame:
     t = licensed_pickups(trips)
     return (t.groupBy("carrier", F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 dollars(F.sum(revenue_cents())).alias("total_revenue"),
+                 dollars(F.try_sum(revenue_cents())).alias("total_revenue"),
                  (F.avg("trip_time") / F.lit(60.0)).alias("avg_trip_time_min")))
 
 
 def fare_per_mile_by_hour(trips: DataFrame) -> DataFrame:
     t = licensed_pickups(trips).where(
         F.col("base_passenger_fare").isNotNull() & (F.col("trip_miles") > 0) & (F.col("trip_time") > 0))
-    fare = dollars(F.sum(cents("base_passenger_fare")))
+    fare = dollars(F.try_sum(cents("base_passenger_fare")))
     return (t.groupBy("carrier", pickup_hour().alias("hour_in_day"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  (fare / F.sum("trip_miles")).alias("fare_per_mile"),
-                 (fare / (F.sum("trip_time") / F.lit(60.0))).alias("fare_per_minute")))
+                 (fare / (F.try_sum("trip_time") / F.lit(60.0))).alias("fare_per_minute")))
 
 
 def licensed(trips: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def revenue_breakdown_by_carrier(trips: DataFrame) -> DataFrame:
     return licensed(trips).groupBy("carrier").agg(
         F.count(F.lit(1)).alias("trips"),
         *[_exact_dollars(p).alias(p) for p in parts],
-        dollars(F.sum(revenue_cents())).alias("total_revenue"))
+        dollars(F.try_sum(revenue_cents())).alias("total_revenue"))
 
 
 def on_scene_delay_stats(trips: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull())
     return e.groupBy("pickup_borough", "dropoff_borough").agg(
         F.count(F.lit(1)).alias("trips"),
-        dollars(F.sum("revenue_cents")).alias("total_revenue"),
+        dollars(F.try_sum("revenue_cents")).alias("total_revenue"),
         F.avg("trip_miles").alias("avg_trip_miles"))
 
 

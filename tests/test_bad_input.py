@@ -88,3 +88,13 @@ def test_legacy_means_round_exact_halves_away_from_zero(spark):
     got = route_report_compat(requests, layer([("A|p|d|1", 40, 51), ("B|p|d|1", 4, 1), ("D|p|d|1", 40, -51)]),
                               layer([("B|p|d|1", 200, 3)]))
     assert {r["request_id"]: r["avg_tolls"] for r in got.collect()} == {1: 1.28, 2: 0.13, 3: None, 4: -1.28}
+
+
+def test_absurd_trip_times_cost_only_their_own_hour(spark):
+    from ridelens.operators.analytics import fare_per_mile_by_hour
+    rows = [(hour, time) for hour, times in ((5, (2**63 - 1, 1)), (6, (60, 60))) for time in times]
+    trips = spark.createDataFrame(rows, "hour int, trip_time long").selectExpr(
+        "'HV0003' AS hvfhs_license_num", "make_timestamp(2022, 1, 1, hour, 0, 0) AS pickup_datetime", "trip_time",
+        "2D AS trip_miles", "10D AS base_passenger_fare")
+    got = {r["hour_in_day"]: (r["trips"], r["fare_per_mile"], r["fare_per_minute"]) for r in fare_per_mile_by_hour(trips).collect()}
+    assert got == {5: (2, 5.0, None), 6: (2, 5.0, 10.0)}
