@@ -27,8 +27,9 @@ FEED_FILE = "trip_messages.parquet"
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's feed table read as a stream."""
-    return sl.read_feed_files(spark, data_dir, FEED_FILE)
+    """The data folder's feed table read as a stream, be it one file or a folder of them."""
+    # A stream takes a single file only by a pattern; braces make one that matches just this name.
+    return sl.read_feed_files(spark, f"{data_dir}/{{{FEED_FILE}}}")
 
 
 def _await(run) -> None:
@@ -155,8 +156,10 @@ def _await_query(q) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _stream_to_files(df: DataFrame, path: str, checkpoint: str) -> None:
+def _stream_to_files(df: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append a stream's rows to Parquet files; returns all that they hold, which may be nothing yet."""
     _await_query(_start_files_stream(df, path, checkpoint))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _archive_quarantine(spark, data_dir, root) -> str:
@@ -180,9 +183,7 @@ def archive_feed_trips(spark: SparkSession, data_dir: str, root: str | None = No
     next batch rebuild can take over what the stream has seen."""
     ensure_utc(spark)
     root = root or new_run_dir(spark, "feed_archive")
-    path = f"{root}/trips"
-    _stream_to_files(msg.typed_messages(feed_stream(spark, data_dir)), path, f"{root}/checkpoint")
-    return spark.read.parquet(path)
+    return _stream_to_files(msg.typed_messages(feed_stream(spark, data_dir)), f"{root}/trips", f"{root}/checkpoint")
 
 
 FEED_VOLUME_SCHEMA = struct_of([("hour_start", "timestamp"), ("topic_partition", "int"),

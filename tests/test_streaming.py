@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import messages as msg
 from ridelens.plans import batch, serving, speed
-from ridelens.schemas import FEED_SCHEMA, struct_of
+from ridelens.schemas import FEED_SCHEMA, ZONE_SCHEMA, struct_of
 from ridelens.sources.tables import read_feed, read_zones
 from ridelens.streaming import speed_layer as sl
 from ridelens.streaming.batch_log import read_batch_log
@@ -164,3 +164,31 @@ def test_batch_lag_matches_a_plain_loop(spark):
         delay = (ended - oldest) // dt.timedelta(seconds=1) if ended and oldest else None
         in_time = ended is not None and ended - started <= dt.timedelta(seconds=5)
         assert tuple(row) == (batch_id, len(times), oldest, started, ended, delay, in_time)
+
+
+@pytest.fixture(scope="module")
+def feed_in_files(spark):
+    """A data folder whose feed table is a folder of several files. The messages are made up for this test."""
+    d = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+    trip = ('{"hvfhs_license_num":"HV0003","request_datetime":"2022-03-01T10:00:00.000",'
+            '"pickup_datetime":"2022-03-01T10:05:00.000","pulocationid":"1","dolocationid":"2","tolls":"1.50"}')
+    rows = [(n, 0, dt.datetime(2022, 3, 1, 11, n), "cut off {" if n % 4 == 3 else trip) for n in range(12)]
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(3).write.parquet(f"{d}/trip_messages.parquet")
+    msg.typed_messages(read_feed(spark, d), keep=[]).limit(5).write.parquet(f"{d}/trip_records.parquet")
+    spark.createDataFrame([("1", "Queens", "A", "x"), ("2", "Queens", "B", "x")], ZONE_SCHEMA).write.parquet(f"{d}/zone_lookup.parquet")
+    return d
+
+
+@pytest.fixture(scope="module")
+def feed_without_files():
+    """A data folder whose feed table is a folder that no message has reached yet."""
+    d = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+    os.mkdir(f"{d}/trip_messages.parquet")
+    return d
+
+
+def test_archive_of_a_feed_in_several_files(spark, feed_in_files, feed_without_files):
+    want = _rows(speed.type_messages(spark, feed_in_files).select("msg_offset", "tolls"))
+    assert len(want) == 9
+    assert _rows(speed.archive_feed_trips(spark, feed_in_files).select("msg_offset", "tolls")) == want
+    assert speed.archive_feed_trips(spark, feed_without_files).count() == 0
