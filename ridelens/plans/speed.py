@@ -162,10 +162,8 @@ def _stream_to_files(df: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _archive_quarantine(spark, data_dir, root) -> str:
-    path = f"{root}/quarantine"
-    _stream_to_files(msg.quarantine(feed_stream(spark, data_dir)), path, f"{root}/quarantine_checkpoint")
-    return path
+def _archive_quarantine(spark, data_dir, root) -> DataFrame:
+    return _stream_to_files(msg.quarantine(feed_stream(spark, data_dir)), f"{root}/quarantine", f"{root}/quarantine_checkpoint")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +172,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The file sink's commit log makes each set-aside message appear once
     across restarts."""
     ensure_utc(spark)
-    path = _archive_quarantine(spark, data_dir, new_run_dir(spark, "quarantine"))
-    return spark.read.parquet(path)
+    return _archive_quarantine(spark, data_dir, new_run_dir(spark, "quarantine"))
 
 
 def archive_feed_trips(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

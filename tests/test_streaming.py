@@ -192,3 +192,9 @@ def test_archive_of_a_feed_in_several_files(spark, feed_in_files, feed_without_f
     assert len(want) == 9
     assert _rows(speed.archive_feed_trips(spark, feed_in_files).select("msg_offset", "tolls")) == want
     assert speed.archive_feed_trips(spark, feed_without_files).count() == 0
+
+
+def test_quarantine_of_a_feed_in_several_files(spark, feed_in_files, feed_without_files):
+    set_aside = speed.message_quarantine(spark, feed_in_files).select("msg_offset", "reason", "value")
+    assert _rows(set_aside) == [(n, "malformed", "cut off {") for n in (3, 7, 11)]
+    assert speed.message_quarantine(spark, feed_without_files).count() == 0
