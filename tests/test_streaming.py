@@ -198,3 +198,10 @@ def test_quarantine_of_a_feed_in_several_files(spark, feed_in_files, feed_withou
     set_aside = speed.message_quarantine(spark, feed_in_files).select("msg_offset", "reason", "value")
     assert _rows(set_aside) == [(n, "malformed", "cut off {") for n in (3, 7, 11)]
     assert speed.message_quarantine(spark, feed_without_files).count() == 0
+
+
+@pytest.mark.parametrize("cut_offset", [-1, 5, 11])
+def test_handover_of_a_feed_in_several_files(spark, feed_in_files, cut_offset):
+    """Wherever the feed is cut, the 9 messages that decode and the 5 stored trips count once."""
+    merged = speed.layer_handover(spark, feed_in_files, cut_offset)
+    assert _rows(merged.select("hour_in_day", "tolls_count", "total_tolls")) == [(10, 14, 21.0)]
