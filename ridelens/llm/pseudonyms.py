Work out each pseudonym once (op10)

Symptom: Replacing personal numbers took 227 CPU seconds a GB, though only 7 % of the documents hold any.
Evidence: The expression for a number's new digits stood inside the loop over its characters, so all hash rounds ran again for every digit, again for each half of the result, and again for the count of replacements. The plan held the extraction of matches three times.
Fix: The loop carries the new digits along, a permutation's result is written from its last state, and matches and pseudonyms are columns that the text and the count share.
Effect: at 0.6 GB of input CPU 460 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3309 -> 981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 78 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 379 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Personal numbers and dates replaced by keyed pseudonyms of the same format."""
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,13 @@ DATE_FORMATS = [(r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{4}/", "yyyy/MM/dd"), (r"^\d{2
 LATE_DAYS = (9, 9833)
 
 
-def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column, kind: str) -> Column:
+def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column, kind: str,
+             written: Callable[[Column], Column] = lambda pair: pair) -> Column:
     """A keyed permutation of the pairs (a, b) with a and b below ``sizes``, as a struct of both.
 
     A Feistel network: each round adds a keyed hash of one half to the other,
-    which the same hash could take away again, so no two pairs meet.
+    which the same hash could take away again, so no two pairs meet. ``written``
+    turns the struct into the result; it may name both halves, and the rounds still run once.
     """
     def step(pair: Column, turn: Column) -> Column:
         def moved(half: Column, other: Column, size: Column) -> Column:
@@ -51,7 +54,7 @@ def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Col
                         F.when(even, pair["b"]).otherwise(moved(pair["b"], pair["a"], sizes[1])).alias("b"))
 
     start = F.struct(left.cast("bigint").alias("a"), right.cast("bigint").alias("b"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, written)
 
 
 def _permuted_digits(digits: Column, key: Column, kind: str) -> Column:
@@ -59,8 +62,8 @@ def _permuted_digits(digits: Column, key: Column, kind: str) -> Column:
     n_left = F.floor(F.length(digits) / 2).cast("int")
     n_right = F.length(digits) - n_left
     power = [F.rpad(F.lit("1"), n + 1, "0").cast("bigint") for n in (n_left, n_right)]
-    pair = permuted(digits.substr(F.lit(1), n_left), digits.substr(n_left + 1, n_right), tuple(power), key, kind)
-    return F.concat(F.lpad(pair["a"].cast("string"), n_left, "0"), F.lpad(pair["b"].cast("string"), n_right, "0"))
+    return permuted(digits.substr(F.lit(1), n_left), digits.substr(n_left + 1, n_right), tuple(power), key, kind, lambda pair: F.concat(
+        F.lpad(pair["a"].cast("string"), n_left, "0"), F.lpad(pair["b"].cast("string"), n_right, "0")))
 
 
 def _check_sum(digits: Column) -> Column:
@@ -76,11 +79,14 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _refilled(found: Column, digits: Column) -> Column:
-    """``found`` with its digits replaced in order; everything between them stays."""
-    done = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")),
+    """``found`` with its digits replaced in order; everything between them stays.
+
+    The new digits are part of the state, so they are worked out once and not for each character.
+    """
+    done = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at"), digits.alias("digits")),
                        lambda s, c: F.struct(
-                           F.concat(s["text"], F.when(c.rlike("[0-9]"), digits.substr(s["at"], F.lit(1))).otherwise(c)).alias("text"),
-                           (s["at"] + c.rlike("[0-9]").cast("int")).alias("at")))
+                           F.concat(s["text"], F.when(c.rlike("[0-9]"), s["digits"].substr(s["at"], F.lit(1))).otherwise(c)).alias("text"),
+                           (s["at"] + c.rlike("[0-9]").cast("int")).alias("at"), s["digits"].alias("digits")))
     return done["text"]
 
 
@@ -159,15 +165,15 @@ def pseudonym(found: Column, key: Column) -> Column:
     abroad = _refilled(found, F.concat(lead, _permuted_digits(digits.substr(F.length(lead) + 1, n - F.length(lead)), key, "abroad")))
 
     group, serial = digits.substr(4, 2).cast("int"), digits.substr(6, 4).cast("int")
-    pair = permuted(group - 1, serial - 1, (F.lit(99), F.lit(9999)), key, "social")
-    social = F.when((group > 0) & (serial > 0) & ~digits.rlike("^(000|666|9)"), F.concat_ws(
-        "-", digits.substr(1, 3), F.lpad((pair["a"] + 1).cast("string"), 2, "0"),
-        F.lpad((pair["b"] + 1).cast("string"), 4, "0"))).otherwise(found)
+    moved_social = permuted(group - 1, serial - 1, (F.lit(99), F.lit(9999)), key, "social", lambda pair: F.concat_ws(
+        "-", digits.substr(1, 3), F.lpad((pair["a"] + 1).cast("string"), 2, "0"), F.lpad((pair["b"] + 1).cast("string"), 4, "0")))
+    social = F.when((group > 0) & (serial > 0) & ~digits.rlike("^(000|666|9)"), moved_social).otherwise(found)
 
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("int"))
-    pair = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], (F.lit(65536), F.lit(65536)), key, "address")
-    address = F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(
-        ".", F.floor(pair["a"] / 256), pair["a"] % 256, F.floor(pair["b"] / 256), pair["b"] % 256)).otherwise(found)
+    moved_address = permuted(
+        parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], (F.lit(65536), F.lit(65536)), key, "address",
+        lambda pair: F.concat_ws(".", F.floor(pair["a"] / 256), pair["a"] % 256, F.floor(pair["b"] / 256), pair["b"] % 256))
+    address = F.when(F.forall(parts, lambda p: p < 256), moved_address).otherwise(found)
 
     date = _moved_date(found, key)
 
@@ -191,14 +197,14 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    new = F.transform(found, lambda m: pseudonym(m, F.lit(key)))
-    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), new, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
     some = text.rlike(NUMBERS) | (text.contains("@") & text.rlike(EMAIL))
-    changed = F.when(some, F.struct(joined.alias("text"), F.size(F.filter(
-        F.arrays_zip(found.alias("old"), new.alias("new")), lambda p: p["old"] != p["new"])).alias("n"))).otherwise(
-            F.struct(text.alias("text"), F.lit(0).alias("n")))
-    return rows.select("id", changed.alias("done")).select(F.col("id").alias(id_col), "done.text", F.col("done.n").alias("n_replaced"))
+    # Columns of their own, so the result's text and count share them; most texts have none.
+    rows = rows.withColumn("found", F.when(some, F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))))
+    rows = rows.withColumn("new", F.transform("found", lambda m: pseudonym(m, F.lit(key))))
+    joined = F.array_join(F.zip_with(F.split(text, PERSONAL, -1), "new", lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
+    changed = F.size(F.filter(F.arrays_zip("found", "new"), lambda p: p["found"] != p["new"]))
+    return rows.select(F.col("id").alias(id_col), F.when(F.col("found").isNull(), text).otherwise(joined).alias("text"),
+                       F.when(F.col("found").isNull(), 0).otherwise(changed).alias("n_replaced"))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,22 @@ def test_one_date_has_one_pseudonym_in_all_layouts(spark):
     assert got[0] == f"{got[1]}T10:00:00Z" and got[1] != texts[1] and got[2] == texts[2]
 
 
+def test_each_match_gets_its_pseudonym_once(spark):
+    # Made-up numbers and names.
+    texts = ["4111 1111 1111 1111, 70.1.2.3 and 123-45-6789", "70.1.2.3 a.b@example.com 300.1.1.1", "no@one, 1.2.3", "", None]
+    docs = spark.createDataFrame([(i if i < 3 else None, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    new = pseudonyms.pseudonymise(docs, "key")
+    rows = new.collect()
+    assert [r["n_replaced"] for r in rows] == [3, 2, 0, 0, 0] * 2 and rows[:5] == rows[5:]
+    assert [r["text"] for r in rows[2:5]] == texts[2:]
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+    # New digits are put in one by one; what they are isn't worked out anew for each.
+    refilled = docs.select(pseudonyms._refilled(F.col("text"), F.sha2("text", 256)).alias("new"))
+    plan = refilled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("sha2(") < plan.index("lambdafunction(")
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(35).select(pseudonyms.permuted(
         F.floor(F.col("id") / 7), F.col("id") % 7, (F.lit(5), F.lit(7)), F.lit("key"), "test").alias("p")).distinct()
