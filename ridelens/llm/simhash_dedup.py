@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.groups import components, spanning_links, stored, tile_pairs
@@ -91,6 +91,23 @@ def _differing(mask: Column) -> Column:
     return F.bit_count(F.col("x.print").bitwiseXOR(F.col("y.print")).bitwiseAND(mask))
 
 
+def shared_keys(prints: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
+    """``key``, ``value`` and ``print`` of fingerprints that share a key, and by how many (``n``) it is shared.
+
+    A key is the number of a mask, its value the fingerprint's bits under that mask.
+    Two fingerprints alone with each other and further apart than ``max_bits`` are left out.
+    """
+    keyed = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("key"))
+    # The value follows from the other two columns, so rows are sent without it.
+    value = F.col("print").bitwiseAND(F.get(F.array(*map(F.lit, masks)), F.col("key")))
+    keyed = keyed.repartition("key", value).select("key", value.alias("value"), "print")
+    group = Window.partitionBy("key", "value")
+    keyed = keyed.select("*", F.count("*").over(group).alias("n"),
+                         F.min("print").over(group).alias("low"), F.max("print").over(group).alias("high"))
+    near = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits
+    return keyed.where((F.col("n") > 2) | (F.col("n") == 2) & near).drop("low", "high")
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int, folder: str) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
@@ -101,11 +118,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, folder: str) -> DataFram
     span each tile are kept, never all pairs.
     """
     keys = ring_keys(max_bits, prints.count())
-    masks = F.array(*[F.lit(mask) for mask, _ in keys])
-    keyed = prints.select("print", F.posexplode(masks).alias("key", "mask")).select(
-        "key", F.col("print").bitwiseAND(F.col("mask")).alias("value"), "print")
-    shared = stored(keyed.groupBy("key", "value").agg(F.count("*").alias("n")).where("n > 1"), folder, "shared")
-    keyed = stored(keyed.join(shared, ["key", "value"]), folder, "keyed")
+    keyed = stored(shared_keys(prints, [mask for mask, _ in keys], max_bits), folder, "keyed")
 
     few = keyed.where(F.col("n") <= JOINED_ROWS).drop("n")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.value") == F.col("y.value"))

@@ -64,6 +64,29 @@ def test_keys_find_every_pair_for_any_number_of_fingerprints():
                     (x & (c % 2**64)).bit_count() <= k for k, c in enumerate(chain)) for mask, chain in keys)
 
 
+def test_only_keys_that_can_link_are_kept_after_one_shuffle(spark):
+    groups_of_bits = [(0, 1), (0, 0b11111), (0, 0b11111, 0b1111100000), (0,)]
+    centres = [0x0123456789ABCC00, 0x7A5C3E1F0D2B4800, 0x35F01BD62EE97000, 0x5E92C7A4F3168C00]
+    near, far, three, alone = [tuple(c + b for b in bits) for c, bits in zip(centres, groups_of_bits)]
+    prints = spark.createDataFrame([(p,) for p in (*near, *far, *three, *alone)], "print long")
+    folder = simhash_dedup.new_run_dir(spark, "test")
+    links = simhash_dedup.fingerprint_links(prints, 4, folder)
+    assert {tuple(r) for r in links.collect()} == {near}
+    keyed = spark.read.parquet(f"{folder}/keyed")
+    assert {r["print"] for r in keyed.select("print").distinct().collect()} == {*near, *three}
+    masks = [mask for mask, _ in simhash_dedup.ring_keys(4, 8)]
+    plan = simhash_dedup.shared_keys(prints, masks, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_rows_and_rows_without_an_id_or_text(spark):
+    rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "A b c d e"), (None, "x y z"), (3, None), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(simhash_dedup.near_duplicates(docs).collect(), key=str)
+    want = [(i, f"{plain_fingerprint(t, 4):016x}", g) for (i, t), g in zip(rows, [5, 5, 5, None, 3, 3, 3])]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_large_groups_are_linked_by_tiles(spark, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "JOINED_ROWS", 4)
     monkeypatch.setattr(simhash_dedup, "TILE_ROWS", 16)
